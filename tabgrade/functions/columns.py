@@ -13,8 +13,9 @@ from pyspark.sql.types import DoubleType, FloatType
 _JAVA_BLANK = "[\\x00-\\x20]"
 # Zero-width characters that hide inside typed text.
 _ZERO_WIDTH = "[\\x{200B}\\x{200C}\\x{200D}\\x{2060}\\x{FEFF}]"
-# An integer literal: optional sign, digits only.
-INT_LITERAL = "^[+-]?[0-9]+$"
+# An integer literal: optional sign, digits only; anchored with \z, not $, so a trailing
+# line break does not pass.
+INT_LITERAL = "^[+-]?[0-9]+\\z"
 # A decimal number, optionally with exponent, with blanks around it allowed.
 DECIMAL_LITERAL = f"^{_JAVA_BLANK}*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?{_JAVA_BLANK}*$"
 NAN_LITERAL = f"^{_JAVA_BLANK}*NaN{_JAVA_BLANK}*$"
