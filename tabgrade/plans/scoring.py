@@ -52,7 +52,11 @@ def score_pending(spark: SparkSession, model_path: str, requests: DataFrame, out
     model = load_model(model_path)
     good, bad = split_requests(requests)
     pred_path, rej_path = f"{out_dir}/predictions", f"{out_dir}/rejected"
+    # Range-partitioning on (date, id) gives each task a few whole dates, and
+    # splits a date holding many requests over several tasks, so the write
+    # makes about one file per date instead of one per date and task.
     (score_requests(spark, model, good)
+     .repartitionByRange("submitted_date", "request_id")
      .write.mode("overwrite").partitionBy("submitted_date").parquet(pred_path))
     bad.select("request_id").write.mode("overwrite").parquet(rej_path)
     return {"predictions": pred_path, "rejected": rej_path}
