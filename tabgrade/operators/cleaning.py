@@ -95,9 +95,15 @@ def incomplete_reason(df: DataFrame, columns=FILE_COLUMNS):
     return F.coalesce(*reasons)
 
 
-def dedupe_by_key(df: DataFrame, keys) -> DataFrame:
-    """One row per key. Meant for keys whose rows are exact copies, such as a
-    re-sent sample: which copy is kept does not matter. The aggregation is
-    partial per partition, so many copies of one key collapse before the
-    shuffle."""
-    return df.dropDuplicates(list(keys))
+def dedupe_by_key(df: DataFrame, keys, exact_copies: bool = True) -> DataFrame:
+    """One row per key.
+
+    With ``exact_copies`` (rows sharing a key are copies of each other, such
+    as a re-sent sample or a repeated log line), this is a ``distinct`` over
+    the columns: a hash aggregation whose map-side partial step collapses the
+    copies of a key before the shuffle, however many there are. Otherwise
+    one arbitrary row per key is kept with ``dropDuplicates``, which Spark
+    plans as a sort-based aggregation when rows carry strings.
+    """
+    require_columns(df, keys)
+    return df.distinct() if exact_copies else df.dropDuplicates(list(keys))

@@ -21,13 +21,18 @@ from ..operators.metrics import (accuracy, confusion_counts, metrics, per_class_
 from ..sources.tables import model_scores, wine_samples
 
 
-def logged_scores(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
-    """Logged predictions with a known true grade, one row per ``score_id``
-    unless ``dedupe`` is off."""
-    scores = model_scores(spark, data_dir)
+SCORED = ("model_name", "model_version", "label", "prediction")
+
+
+def logged_scores(spark: SparkSession, data_dir: str, dedupe: bool = True, columns=SCORED) -> DataFrame:
+    """Logged predictions with a known true grade, with only ``columns``, one
+    row per ``score_id`` unless ``dedupe`` is off. Projecting before the
+    de-duplication keeps wide columns such as probability vectors out of the
+    shuffle."""
+    scores = model_scores(spark, data_dir).where(F.col("label").isNotNull())
     if dedupe:
-        scores = dedupe_by_key(scores, ["score_id"])
-    return scores.where(F.col("label").isNotNull())
+        scores = dedupe_by_key(scores.select("score_id", *columns), ["score_id"])
+    return scores.select(*columns)
 
 
 # SQL of accuracy and weighted F1 per group over a scored source; ``{keys}``
@@ -92,7 +97,8 @@ METRICS_BY_MONTH_SQL = metrics_sql(
 
 def metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted F1 per model and UTC calendar month of scoring."""
-    scores = logged_scores(spark, data_dir).withColumn("month", utc_month(spark, F.col("scored_at")))
+    scores = (logged_scores(spark, data_dir, columns=(*SCORED, "scored_at"))
+              .withColumn("month", utc_month(spark, F.col("scored_at"))))
     return metrics(scores, by=["model_name", "month"])
 
 
@@ -118,7 +124,7 @@ def metrics_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted F1 per producer and model. Logged predictions are
     counted per sample first, then joined to the sample's producer; scores of
     samples missing from the lab table are left out."""
-    cells = _pre_aggregated(logged_scores(spark, data_dir))
+    cells = _pre_aggregated(logged_scores(spark, data_dir, columns=(*SCORED, "sample_id")))
     joined = cells.join(_sample_attribute(spark, data_dir, "producer_id"), "sample_id")
     return metrics(joined, by=["producer_id", "model_name"], weight="weight")
 
@@ -134,7 +140,7 @@ METRICS_BY_WINE_TYPE_SQL = metrics_sql(
 def metrics_by_wine_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted F1 per model and normalised wine type (zero-width
     characters removed, blanks trimmed, case folded; null is ``unknown``)."""
-    cells = _pre_aggregated(logged_scores(spark, data_dir))
+    cells = _pre_aggregated(logged_scores(spark, data_dir, columns=(*SCORED, "sample_id")))
     types = _sample_attribute(spark, data_dir, "wine_type").select(
         "sample_id", normalize_label_text(F.col("wine_type")).alias("wine_type"))
     return metrics(cells.join(types, "sample_id"), by=["model_name", "wine_type"], weight="weight")
@@ -189,7 +195,8 @@ WHERE d.probability IS NOT NULL
 def probability_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged class probability vectors as one row per score and grade
     (0-based position), zeros included."""
-    scores = dedupe_by_key(model_scores(spark, data_dir), ["score_id"]).where(F.col("probability").isNotNull())
+    scores = dedupe_by_key(model_scores(spark, data_dir).where(F.col("probability").isNotNull())
+                           .select("score_id", "model_name", "probability"), ["score_id"])
     return scores.select("score_id", "model_name",
                          F.posexplode("probability").alias("grade", "probability")).select(
         "score_id", "model_name", F.col("grade").cast("int").alias("grade"), "probability")

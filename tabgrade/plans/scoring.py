@@ -27,10 +27,16 @@ def default_regression(spark: SparkSession, data_dir: str, path: str) -> Pipelin
     return load_model(path)
 
 
-def split_requests(requests: DataFrame):
+REQUEST_COLUMNS = ("request_id", "submitted_at", *MEASUREMENTS)
+
+
+def split_requests(requests: DataFrame, dedupe: bool = True):
     """One row per request (resubmissions are copies), split into scorable
-    rows and rejected ones (a null or NaN measurement)."""
-    unique = dedupe_by_key(requests, ["request_id"])
+    rows and rejected ones (a null or NaN measurement). Only the columns
+    scoring needs are kept, before the de-duplication shuffle."""
+    unique = requests.select(*REQUEST_COLUMNS)
+    if dedupe:
+        unique = dedupe_by_key(unique, ["request_id"])
     bad = F.lit(False)
     for m in MEASUREMENTS:
         bad = bad | F.col(m).isNull() | F.isnan(F.col(m))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import quote
-from ..operators.cleaning import clean_table, drop_incomplete, normalize_headers, with_label
+from ..operators.cleaning import clean_table, dedupe_by_key, drop_incomplete, normalize_headers, with_label
 from ..operators.features import FEATURES, as_array
 from ..operators.metrics import metrics
 from ..operators.models import (DECISION_TREE, KINDS, LOGISTIC_REGRESSION, PARAM_NAMES, RANDOM_FOREST,
@@ -188,8 +188,9 @@ def preview_predictions(spark: SparkSession, data_dir: str, n: int = 5) -> DataF
 
 
 def _distinct_test_samples(samples: DataFrame) -> DataFrame:
-    rows = scoring_rows(samples, "test")
-    return rows.dropDuplicates(["sample_id"])
+    """Scorable test rows, one per sample (re-sent samples are copies)."""
+    rows = scoring_rows(samples, "test").select("sample_id", TARGET, *MEASUREMENTS)
+    return dedupe_by_key(rows, ["sample_id"])
 
 
 def score_all_models(spark: SparkSession, data_dir: str) -> DataFrame:

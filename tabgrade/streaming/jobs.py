@@ -43,7 +43,8 @@ def run_running_metrics(spark: SparkSession, source: str, schema: StructType, ou
                         files_per_batch: int | None = 1) -> None:
     """Process all log files now in ``source`` and keep ``out`` equal to the
     per-model-version metrics of every distinct log line seen so far."""
-    lines = _source(spark, source, schema, files_per_batch)
+    lines = _source(spark, source, schema, files_per_batch).select(
+        "score_id", "model_name", "model_version", "label", "prediction")
     cells = (lines.dropDuplicates(["score_id"]).where(F.col("label").isNotNull())
              .groupBy("model_name", "model_version", F.col("label").cast("double").alias("label"),
                       F.col("prediction").cast("double").alias("prediction"))
@@ -69,8 +70,8 @@ def run_request_scoring(spark: SparkSession, source: str, schema: StructType, mo
     ``out/predictions`` by submission date, rejected ids to ``out/rejected``;
     both sinks are exactly-once across restarts."""
     model = load_model(model_path)
-    requests = _source(spark, source, schema, files_per_batch)
-    good, bad = split_requests(requests)
+    requests = _source(spark, source, schema, files_per_batch).dropDuplicates(["request_id"])
+    good, bad = split_requests(requests, dedupe=False)
     pred_path, rej_path = f"{out}/predictions", f"{out}/rejected"
     q1 = (score_requests(spark, model, good).writeStream.format("parquet")
           .partitionBy("submitted_date").option("path", pred_path)
@@ -93,29 +94,53 @@ def _read_or_none(spark: SparkSession, path: str):
         return None  # nothing written there yet
 
 
+def _low_mark(spark: SparkSession, out: str, step: int) -> int:
+    """First staged batch that may still hold lines of an unloaded upload, as
+    recorded by the last step before ``step``."""
+    progress = _read_or_none(spark, f"{out}/progress")
+    if progress is None:
+        return 0
+    row = progress.where(F.col("step") < step).orderBy(F.col("step").desc()).select("low").first()
+    return int(row["low"]) if row else 0
+
+
 def _load_ready(spark: SparkSession, out: str, step: int, final: bool) -> None:
     """Load the staged uploads that are complete and not loaded before
-    ``step``; write them under partition ``step`` so a replay of the same
-    step replaces its own output."""
-    staged = spark.read.parquet(f"{out}/staging")
-    seen = staged.where(F.col("batch_id") <= step // 2)
+    ``step``, writing under partition ``step`` so that a replay of the same
+    step replaces its own output. Only staged batches from the low-water mark
+    on are read (partition pruning on ``batch_id``), so a step costs about
+    the lines of the uploads still open, not all lines seen so far."""
+    last_batch = step // 2
+    low = _low_mark(spark, out, step)
+    seen = (spark.read.parquet(f"{out}/staging")
+            .where((F.col("batch_id") >= low) & (F.col("batch_id") <= last_batch)))
+    open_uploads = seen.select("upload_id", "uploaded_at").distinct()
     done = _read_or_none(spark, f"{out}/loaded_uploads")
-    pending = seen.select("upload_id", "uploaded_at").distinct()
     if done is not None:
-        pending = pending.join(done.where(F.col("step") < step).select("upload_id"), "upload_id", "left_anti")
+        open_uploads = open_uploads.join(done.where(F.col("step") < step).select("upload_id"), "upload_id",
+                                         "left_anti")
+    ready = open_uploads
     if not final:
-        horizon = seen.agg(F.max("uploaded_at").alias("horizon"))
-        pending = pending.join(horizon, pending["uploaded_at"] < horizon["horizon"]).select("upload_id",
-                                                                                           "uploaded_at")
-    lines = seen.join(pending.select("upload_id"), "upload_id", "left_semi").drop("batch_id")
+        # Lines arrive in upload order: an upload is complete once a later one
+        # has started. The horizon is one scalar, so it is applied as a literal.
+        horizon = seen.agg(F.max("uploaded_at")).first()[0]
+        ready = open_uploads.where(F.col("uploaded_at") < F.lit(horizon)) if horizon is not None else \
+            open_uploads.limit(0)
+    ready_ids = ready.select("upload_id")
+    lines = seen.join(ready_ids, "upload_id", "left_semi").drop("batch_id")
     records, refused = ingest_frames(lines)
     dynamic = {"partitionOverwriteMode": "dynamic"}
     (records.withColumn("step", F.lit(step)).write.mode("overwrite").options(**dynamic)
      .partitionBy("step", "status").parquet(f"{out}/records"))
     (refused.withColumn("step", F.lit(step)).write.mode("overwrite").options(**dynamic)
      .partitionBy("step").parquet(f"{out}/refused"))
-    (pending.select("upload_id").withColumn("step", F.lit(step)).write.mode("overwrite").options(**dynamic)
+    (ready_ids.withColumn("step", F.lit(step)).write.mode("overwrite").options(**dynamic)
      .partitionBy("step").parquet(f"{out}/loaded_uploads"))
+    still_open = seen.join(open_uploads.join(ready_ids, "upload_id", "left_anti"), "upload_id", "left_semi")
+    new_low = still_open.agg(F.min("batch_id")).first()[0]
+    (spark.createDataFrame([(step, int(new_low) if new_low is not None else last_batch + 1)],
+                           "step int, low int")
+     .write.mode("overwrite").options(**dynamic).partitionBy("step").parquet(f"{out}/progress"))
 
 
 def run_upload_ingest(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
