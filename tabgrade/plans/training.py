@@ -366,7 +366,7 @@ def evaluate_saved_models(spark: SparkSession, path: str, model_paths: dict[str,
     all rows with every model in one pass and report ``model, accuracy, f1``
     against the target."""
     raw = read_delimited(spark, path)
-    clean = normalize_headers(drop_incomplete(raw), to_snake_case=True)
+    clean = drop_incomplete(normalize_headers(raw, to_snake_case=True))
     if target not in clean.columns:
         raise ValueError(f"file has no {target!r} column; columns are {clean.columns}")
     models = {name: load_model(p) for name, p in model_paths.items()}

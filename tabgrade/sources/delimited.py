@@ -20,6 +20,7 @@ def read_delimited(spark: SparkSession, path, sep: str = ";", multiline: bool =
     """
     reader = (spark.read
               .option("header", True)
+              .option("enforceSchema", False)
               .option("sep", sep)
               .option("quote", '"')
               .option("multiLine", multiline)
@@ -28,4 +29,17 @@ def read_delimited(spark: SparkSession, path, sep: str = ";", multiline: bool =
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", infer_schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    # Spark makes repeated header names unique (``pH0``, ``pH1``); keep the
+    # names exactly as the header record holds them, so that a later check can
+    # refuse a file whose names collide instead of guessing which is which.
+    names = header_record(spark, path, sep, multiline)
+    return df.toDF(*names) if names is not None and len(names) == len(df.columns) else df
+
+
+def header_record(spark: SparkSession, path, sep: str = ";", multiline: bool = True):
+    """The first record of the (first) file as parsed with the same options:
+    the header names before any renaming. One small read of the first file."""
+    first = (spark.read.option("header", False).option("sep", sep).option("quote", '"')
+             .option("multiLine", multiline).csv(path).first())
+    return None if first is None else [("" if v is None else v) for v in first]
