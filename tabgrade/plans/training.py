@@ -8,6 +8,7 @@ grouped by model, instead of one scan and one evaluator pass per model.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -54,12 +55,24 @@ def fit_models(train: DataFrame, spec: TableSpec = WINE, kinds=DEFAULT_MODELS, w
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         check_label_domain(train, LABEL)
-        return {k: fit_pipeline(train, pipeline(spec, k, with_scaler, include_label, **params.get(k, {})))
-                for k in kinds}
+        pipes = {k: pipeline(spec, k, with_scaler, include_label, **params.get(k, {})) for k in kinds}
+        return fit_concurrently(train, pipes)
     finally:
         train.unpersist()
 
 
+def fit_concurrently(train: DataFrame, pipes: dict) -> dict[str, PipelineModel]:
+    """Fit several pipelines on the same persisted rows, submitting their
+    Spark jobs from concurrent threads. Each fit is a chain of small
+    distributed jobs (an optimiser step, a tree level); running the fits side
+    by side keeps the executors busy instead of idle between one fit's jobs."""
+    if len(pipes) <= 1:
+        return {k: fit_pipeline(train, p) for k, p in pipes.items()}
+    with ThreadPoolExecutor(max_workers=len(pipes)) as pool:
+        futures = {k: pool.submit(fit_pipeline, train, p) for k, p in pipes.items()}
+        return {k: f.result() for k, f in futures.items()}
+
+
 def validation_metrics(models: dict[str, PipelineModel], valid: DataFrame, label: str = LABEL) -> DataFrame:
     """``model, rows, accuracy, f1`` of every model on the same rows, from one
     scan of them."""
@@ -279,16 +292,21 @@ def train_from_catalog(spark: SparkSession, data_dir: str, root: str | None = No
     models, names = {}, {}
     try:
         check_label_domain(train, LABEL)
+        pipes = {}
         for cfg in configs:
             spec = WINE.with_features(cfg["features"])
             params = {k: v for k, v in cfg["params"].asDict().items() if v is not None}
             allowed = {p.name for p in classifier(cfg["classifier"]).params}
             params = {k: v for k, v in params.items() if PARAM_NAMES.get(k, k) in allowed}
             key = str(cfg["model_id"])
-            models[key] = fit_pipeline(train, pipeline(spec, cfg["classifier"], bool(cfg["with_scaler"]),
-                                                       bool(cfg["include_label"]), **params))
+            pipes[key] = pipeline(spec, cfg["classifier"], bool(cfg["with_scaler"]),
+                                  bool(cfg["include_label"]), **params)
             names[key] = cfg["model_name"]
-            save_model(models[key], f"{root}/{cfg['model_name']}")
+        for start in range(0, len(configs), 4):
+            batch = dict(list(pipes.items())[start:start + 4])
+            models.update(fit_concurrently(train, batch))
+        for key, model in models.items():
+            save_model(model, f"{root}/{names[key]}")
     finally:
         train.unpersist()
     result = validation_metrics(models, valid)
@@ -400,7 +418,7 @@ def compare_on_vectors(train: DataFrame, valid: DataFrame, kinds=DEFAULT_MODELS)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         check_label_domain(train, LABEL)
-        models = {k: Pipeline(stages=[classifier(k)]).fit(train) for k in kinds}
+        models = fit_concurrently(train, {k: Pipeline(stages=[classifier(k)]) for k in kinds})
     finally:
         train.unpersist()
     return validation_metrics(models, valid).select("model", "accuracy", "f1")
