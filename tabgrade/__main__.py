@@ -1,10 +1,11 @@
 """Command line for the two batch programs: the trainer and the scorer.
 
-    spark-submit -m tabgrade train --train train.csv --valid valid.csv --models /shared/models
-    spark-submit -m tabgrade score --file test.csv --models /shared/models
+    python -m tabgrade train --train train.csv --valid valid.csv --models /shared/models
+    python -m tabgrade score --file test.csv --models /shared/models
 
-Both take any Spark settings from ``spark-submit`` (master, memory,
-``spark.checkpoint.dir``) and print their reports as tables.
+Both take their Spark settings (master, memory, ``spark.checkpoint.dir``)
+from ``spark-submit`` or ``spark-defaults.conf`` and print their reports as
+tables.
 """
 
 from __future__ import annotations
