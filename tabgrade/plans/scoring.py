@@ -11,6 +11,7 @@ from ..functions.columns import utc_date
 from ..operators.cleaning import dedupe_by_key, drop_incomplete
 from ..operators.features import as_array
 from ..operators.models import LOGISTIC_REGRESSION, load_model, save_model
+from ..operators.profiling import feature_profile
 from ..schema import MEASUREMENTS
 from ..sources.tables import model_scores, pending_samples, wine_samples
 from ..workspace import job_dir
@@ -145,3 +146,27 @@ SELECT model_name, model_version, sample_id,
        max(scored_at) AS scored_at
 FROM model_scores GROUP BY model_name, model_version, sample_id
 """
+
+
+def feature_drift(requests: DataFrame, train: DataFrame, spark: SparkSession) -> DataFrame:
+    """Per UTC month of submission and measurement: how far the mean of the
+    waiting requests sits from the training mean, in training standard
+    deviations. Both sides are one grouped aggregation; they meet in an
+    equi-join on the measurement name over a few aggregated rows."""
+    monthly = feature_profile(requests.withColumn("month", F.date_format(utc_date(spark, F.col("submitted_at")),
+                                                                         "yyyy-MM")),
+                              MEASUREMENTS, by="month")
+    base = (feature_profile(train.withColumn("all", F.lit("train")), MEASUREMENTS, by="all")
+            .select("feature", F.col("mean").alias("train_mean"), F.col("stddev").alias("train_stddev")))
+    shift = F.when(F.col("train_stddev") > 0, (F.col("mean") - F.col("train_mean")) / F.col("train_stddev"))
+    return (monthly.join(base, "feature")
+            .select("month", "feature", F.col("n").alias("requests"), "mean", "train_mean", "train_stddev",
+                    shift.alias("shift")))
+
+
+def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the measurements of incoming requests drift away from what the
+    models were trained on, month by month."""
+    requests = dedupe_by_key(pending_samples(spark, data_dir).select(*REQUEST_COLUMNS), ["request_id"])
+    train = training_rows(wine_samples(spark, data_dir), "train", keep=())
+    return feature_drift(requests, train, spark)
