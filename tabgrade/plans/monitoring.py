@@ -200,3 +200,46 @@ def probability_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("score_id", "model_name",
                          F.posexplode("probability").alias("grade", "probability")).select(
         "score_id", "model_name", F.col("grade").cast("int").alias("grade"), "probability")
+
+
+CALIBRATION_BY_MODEL_SQL = f"""
+WITH s AS (SELECT model_name, model_version,
+                  CASE WHEN prediction >= 0 THEN probability[CAST(prediction AS INTEGER) + 1] END AS confidence,
+                  CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END AS hit
+           FROM ({_DEDUPED}) WHERE label IS NOT NULL AND probability IS NOT NULL),
+b AS (SELECT *, CAST(greatest(0, least(floor(confidence * 10), 9)) AS INTEGER) AS decile
+      FROM s WHERE confidence IS NOT NULL AND NOT isnan(confidence))
+SELECT model_name, model_version, decile, count(*) AS rows, avg(confidence) AS mean_probability,
+       avg(hit) AS accuracy, avg(hit) - avg(confidence) AS gap
+FROM b GROUP BY model_name, model_version, decile
+"""
+
+
+def calibration_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliability table per model version: logged predictions with a known
+    grade and a probability vector are put in ten bins by the probability the
+    model gave its predicted grade (``decile`` 0 holds [0, 0.1), 9 holds
+    [0.9, 1]); each bin reports its rows, the mean of that probability, the
+    share of correct predictions and their difference. A well calibrated model
+    has ``gap`` near zero in every bin; a negative gap means overconfidence.
+
+    The probability of the predicted grade is taken from the vector before the
+    de-duplication, so only scalars cross the shuffle, and the bins are one
+    grouped aggregation with map-side partial sums."""
+    scores = model_scores(spark, data_dir).where(
+        F.col("label").isNotNull() & F.col("probability").isNotNull())
+    prediction = F.col("prediction")
+    confidence = F.when(prediction >= 0, F.try_element_at(
+        "probability", prediction.cast("int") + F.lit(1)))
+    hit = F.when(F.col("label") == prediction, F.lit(1.0)).otherwise(F.lit(0.0))
+    narrow = dedupe_by_key(scores.select("score_id", "model_name", "model_version",
+                                         confidence.alias("confidence"), hit.alias("hit")),
+                           ["score_id"])
+    binned = (narrow.where(F.col("confidence").isNotNull() & ~F.isnan("confidence"))
+              .withColumn("decile", F.greatest(F.lit(0), F.least(
+                  F.floor(F.col("confidence") * 10), F.lit(9))).cast("int")))
+    return (binned.groupBy("model_name", "model_version", "decile")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.avg("confidence").alias("mean_probability"),
+                 F.avg("hit").alias("accuracy"))
+            .withColumn("gap", F.col("accuracy") - F.col("mean_probability")))
