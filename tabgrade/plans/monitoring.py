@@ -11,13 +11,14 @@ than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import normalize_label_text, utc_month
-from ..operators.cleaning import dedupe_by_key
+from ..operators.cleaning import dedupe_by_key, drop_incomplete
 from ..operators.metrics import (accuracy, confusion_counts, metrics, per_class_metrics,
                                  weighted_f1)
+from ..schema import FILE_COLUMNS, MEASUREMENTS
 from ..sources.tables import model_scores, wine_samples
 
 
@@ -243,3 +244,84 @@ def calibration_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.avg("confidence").alias("mean_probability"),
                  F.avg("hit").alias("accuracy"))
             .withColumn("gap", F.col("accuracy") - F.col("mean_probability")))
+
+
+# Share given to a grade that one side never has, so the log ratio of the
+# stability index stays finite; 1e-4 is the usual floor.
+PSI_FLOOR = 1e-4
+
+_PSI_TERM = "(greatest({o}, {f}) - greatest({e}, {f})) * ln(greatest({o}, {f}) / greatest({e}, {f}))"
+_TRAIN_COMPLETE = " AND ".join([f"{c} IS NOT NULL AND NOT isnan({c})" for c in MEASUREMENTS]
+                               + ["quality IS NOT NULL", "split = 'train'"])
+PREDICTION_DRIFT_BY_MONTH_SQL = f"""
+WITH s AS (SELECT model_name, model_version, strftime(timezone('UTC', scored_at), '%Y-%m') AS month, prediction
+           FROM ({_DEDUPED}) WHERE prediction IS NOT NULL),
+o AS (SELECT model_name, model_version, month, prediction AS grade, count(*) AS n FROM s
+      GROUP BY model_name, model_version, month, prediction),
+g AS (SELECT model_name, model_version, month, sum(n) AS rows FROM o GROUP BY model_name, model_version, month),
+t AS (SELECT CAST(quality AS DOUBLE) AS grade FROM wine_samples WHERE {_TRAIN_COMPLETE}),
+e AS (SELECT grade, count(*) / (SELECT count(*) FROM t) AS share FROM t GROUP BY grade),
+grades AS (SELECT grade FROM e UNION SELECT grade FROM o),
+grid AS (SELECT g.model_name, g.model_version, g.month, g.rows, grades.grade,
+                coalesce(o.n, 0) / g.rows AS observed, coalesce(e.share, 0) AS expected
+         FROM g CROSS JOIN grades
+         LEFT JOIN o ON o.model_name = g.model_name AND o.model_version = g.model_version
+                    AND o.month = g.month AND o.grade = grades.grade
+         LEFT JOIN e ON e.grade = grades.grade)
+SELECT model_name, model_version, month, CAST(max(rows) AS BIGINT) AS rows,
+       sum({_PSI_TERM.format(o="observed", e="expected", f=PSI_FLOOR)}) AS psi
+FROM grid GROUP BY model_name, model_version, month
+"""
+
+
+def _psi_term(observed, expected):
+    o = F.greatest(observed, F.lit(PSI_FLOOR))
+    e = F.greatest(expected, F.lit(PSI_FLOOR))
+    return (o - e) * F.log(o / e)
+
+
+def prediction_drift(scores: DataFrame, train: DataFrame) -> DataFrame:
+    """Population stability index of the predicted grades per model version
+    and UTC month of scoring, against the grade mix of the training rows:
+    ``sum((o - e) * ln(o / e))`` over grades, with shares floored at
+    ``PSI_FLOOR``. Below 0.1 is usually read as stable, above 0.25 as a
+    shift worth a look.
+
+    Both sides are grouped aggregations with map-side partial counts; they
+    meet in an equi-join on the grade over a few aggregated rows. Grades of
+    the training mix that a month never predicts add ``term(0, e)`` each:
+    that is the sum over all training grades (one scalar) minus the terms of
+    the grades the month did predict, so no month x grade grid is built."""
+    key = ["model_name", "model_version", "month"]
+    cells = (scores.groupBy(*key, F.col("prediction").cast("double").alias("grade"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    mix = train.groupBy(F.col("label").cast("double").alias("grade")).agg(F.count(F.lit(1)).alias("n"))
+    total = mix.agg(F.sum("n")).first()[0] or 0
+    if total == 0:
+        raise ValueError("no complete training rows to compare predictions with")
+    expected = mix.select("grade", (F.col("n") / F.lit(float(total))).alias("expected"))
+    unseen_all = expected.agg(F.sum(_psi_term(F.lit(0.0), F.col("expected")))).first()[0] or 0.0
+    rows = F.sum("n").over(Window.partitionBy(*key))
+    shares = (cells.join(expected, "grade", "left")
+              .withColumn("rows", rows)
+              .withColumn("observed", F.col("n") / F.col("rows")))
+    term = (_psi_term(F.col("observed"), F.coalesce(F.col("expected"), F.lit(0.0)))
+            - F.when(F.col("expected").isNotNull(), _psi_term(F.lit(0.0), F.col("expected")))
+            .otherwise(F.lit(0.0)))
+    return (shares.groupBy(*key)
+            .agg(F.max("rows").cast("bigint").alias("rows"), F.sum(term).alias("seen"))
+            .select(*key, "rows", (F.col("seen") + F.lit(float(unseen_all))).alias("psi")))
+
+
+def prediction_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether what each deployed model predicts drifts away, month by month,
+    from the grade mix it was trained on; every logged prediction counts once,
+    with or without a known grade (a null prediction is no grade and is left
+    out)."""
+    logged = model_scores(spark, data_dir).where(F.col("prediction").isNotNull())
+    scores = dedupe_by_key(logged.select("score_id", "model_name", "model_version", "prediction", "scored_at"),
+                           ["score_id"])
+    scores = scores.select("model_name", "model_version", "prediction",
+                           utc_month(spark, F.col("scored_at")).alias("month"))
+    train = drop_incomplete(wine_samples(spark, data_dir).where(F.col("split") == "train"), FILE_COLUMNS)
+    return prediction_drift(scores, train.select(F.col("quality").alias("label")))

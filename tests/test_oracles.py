@@ -122,3 +122,40 @@ def test_calibration_bins_made_up_scores(spark, scratch):
     assert math.isclose(got[9]["mean_probability"], (0.9 + 0.95 + 1.0) / 3)
     assert math.isclose(got[9]["accuracy"], 2 / 3)
     assert got[4]["rows"] == 1 and got[4]["accuracy"] == 1.0
+
+
+def test_prediction_drift_matches_sql(spark, data):
+    folder, con = data
+    df = monitoring.prediction_drift_by_month(spark, folder)
+    got = sorted(tuple(r) for r in df.collect())
+    want = sorted(con.execute(monitoring.PREDICTION_DRIFT_BY_MONTH_SQL).fetchall())
+    assert df.columns == ["model_name", "model_version", "month", "rows", "psi"]
+    assert len(got) == len(want) > 0
+    for g, w in zip(got, want):
+        assert g[:4] == w[:4]
+        assert math.isclose(g[4], w[4], rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_prediction_drift_by_hand(spark):
+    """Made-up mixes: training grades 5 and 6 half each. A month that predicts
+    only 5 scores (1 - 0.5) ln(1 / 0.5) + (1e-4 - 0.5) ln(1e-4 / 0.5); a month
+    with the training mix scores 0; a month predicting only an unseen grade 7
+    adds its own term and both missing training grades."""
+    from tabgrade.plans.monitoring import PSI_FLOOR, prediction_drift
+
+    train = spark.createDataFrame([(5,), (6,), (5,), (6,)], "label int")
+    scores = spark.createDataFrame(
+        [("m", 1, "2024-01", 5.0), ("m", 1, "2024-01", 5.0),
+         ("m", 1, "2024-02", 5.0), ("m", 1, "2024-02", 6.0),
+         ("m", 1, "2024-03", 7.0)],
+        "model_name string, model_version int, month string, prediction double")
+    got = {r["month"]: r for r in prediction_drift(scores, train).collect()}
+    f = PSI_FLOOR
+
+    def term(o, e):
+        return (max(o, f) - max(e, f)) * math.log(max(o, f) / max(e, f))
+
+    assert math.isclose(got["2024-01"]["psi"], term(1, 0.5) + term(0, 0.5))
+    assert got["2024-01"]["rows"] == 2
+    assert abs(got["2024-02"]["psi"]) < 1e-12
+    assert math.isclose(got["2024-03"]["psi"], term(1, 0) + 2 * term(0, 0.5))
