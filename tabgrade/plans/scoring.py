@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -57,15 +58,22 @@ def score_pending(spark: SparkSession, model_path: str, requests: DataFrame, out
     predictions go to ``out_dir/predictions`` partitioned by submission date,
     rejected request ids to ``out_dir/rejected``. A rerun replaces both."""
     model = load_model(model_path)
-    good, bad = split_requests(requests)
-    pred_path, rej_path = f"{out_dir}/predictions", f"{out_dir}/rejected"
-    # Range-partitioning on (date, id) gives each task a few whole dates, and
-    # splits a date holding many requests over several tasks, so the write
-    # makes about one file per date instead of one per date and task.
-    (score_requests(spark, model, good)
-     .repartitionByRange("submitted_date", "request_id")
-     .write.mode("overwrite").partitionBy("submitted_date").parquet(pred_path))
-    bad.select("request_id").write.mode("overwrite").parquet(rej_path)
+    # Both writes read the de-duplicated requests: they are computed once
+    # (one scan, one shuffle) and kept for the second write.
+    unique = dedupe_by_key(requests.select(*REQUEST_COLUMNS), ["request_id"]).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = split_requests(unique, dedupe=False)
+        pred_path, rej_path = f"{out_dir}/predictions", f"{out_dir}/rejected"
+        # Range-partitioning on (date, id) gives each task a few whole dates,
+        # and splits a date holding many requests over several tasks, so the
+        # write makes about one file per date instead of one per date and task.
+        (score_requests(spark, model, good)
+         .repartitionByRange("submitted_date", "request_id")
+         .write.mode("overwrite").partitionBy("submitted_date").parquet(pred_path))
+        bad.select("request_id").write.mode("overwrite").parquet(rej_path)
+    finally:
+        unique.unpersist()
     return {"predictions": pred_path, "rejected": rej_path}
 
 

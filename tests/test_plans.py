@@ -45,3 +45,4 @@ def test_feature_drift_matches_direct_means(spark, tiny):
               .agg(F.avg("alcohol")).first()[0])
     assert abs(row["mean"] - direct) < 1e-9
     assert abs(row["shift"] - (row["mean"] - row["train_mean"]) / row["train_stddev"]) < 1e-12
+
