@@ -112,13 +112,15 @@ def missing_value_profile(df: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def class_balance(df: DataFrame, label: str = "label", by: str = "split") -> DataFrame:
-    """Rows per group and class, with each class's share of its group."""
-    counts = df.groupBy(quote(by), F.col(quote(label)).cast("int").alias("grade")).agg(
+def class_balance(df: DataFrame, label: str = "label", by="split") -> DataFrame:
+    """Rows per group and class, with each class's share of its group; ``by``
+    names one grouping column or several."""
+    keys = [quote(c) for c in ([by] if isinstance(by, str) else by)]
+    counts = df.groupBy(*keys, F.col(quote(label)).cast("int").alias("grade")).agg(
         F.count(F.lit(1)).alias("rows"))
     # The window runs over the aggregated counts (groups x classes rows), not raw rows.
-    total = F.sum("rows").over(Window.partitionBy(quote(by)))
-    return counts.select(quote(by), "grade", "rows", (F.col("rows") / total).alias("share"))
+    total = F.sum("rows").over(Window.partitionBy(*keys))
+    return counts.select(*keys, "grade", "rows", (F.col("rows") / total).alias("share"))
 
 
 def duplicate_rows(df: DataFrame, columns, key: str) -> DataFrame:

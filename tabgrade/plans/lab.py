@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import quote
+from ..functions.columns import quote, utc_month
 from ..operators.cleaning import (dedupe_by_key, drop_incomplete, file_view, incomplete_reason,
                                   project, with_label)
 from ..operators.features import FEATURES, SCALED, as_array, assembler, scaler
@@ -230,6 +230,31 @@ def class_balance_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_balance(complete_rows(wine_samples(spark, data_dir)), TARGET, "split")
 
 
+GRADE_MIX_BY_PRODUCER_SQL = """
+WITH s AS (SELECT DISTINCT ON (sample_id) producer_id,
+                  strftime(timezone('UTC', received_at), '%Y-%m') AS month, quality
+           FROM wine_samples WHERE quality IS NOT NULL)
+SELECT producer_id, month, quality AS grade, count(*) AS samples,
+       count(*) / sum(count(*)) OVER (PARTITION BY producer_id, month) AS share
+FROM s GROUP BY producer_id, month, quality
+"""
+
+
+def grade_mix_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per producer and UTC month of receipt: graded samples (each re-sent
+    sample once) per grade, with the grade's share of that producer's month,
+    to see a producer's wines change before any model is retrained.
+
+    Copies collapse map-side in the de-duplication, the counts are one grouped
+    aggregation with partial sums (a producer sending a third of all samples
+    costs no more than any other), and the share's window runs over the
+    aggregated counts, at most one row per grade in each producer's month."""
+    samples = dedupe_by_key(wine_samples(spark, data_dir).where(F.col(TARGET).isNotNull())
+                            .select("sample_id", "producer_id", "received_at", TARGET), ["sample_id"])
+    monthly = samples.select("producer_id", utc_month(spark, F.col("received_at")).alias("month"), TARGET)
+    return class_balance(monthly, TARGET, ["producer_id", "month"]).withColumnRenamed("rows", "samples")
+
+
 def _reason_sql() -> str:
     whens = []
     for c in FILE_COLUMNS:

@@ -26,6 +26,7 @@ CASES = {
     "feature_profile": (lab.feature_profile_by_split, lab.FEATURE_PROFILE_SQL),
     "missing_value_profile": (lab.missing_profile, lab.MISSING_VALUE_PROFILE_SQL),
     "class_balance": (lab.class_balance_by_split, lab.CLASS_BALANCE_SQL),
+    "grade_mix_by_producer": (lab.grade_mix_by_producer, lab.GRADE_MIX_BY_PRODUCER_SQL),
     "quarantine_incomplete_rows": (lab.quarantine_incomplete_rows, lab.QUARANTINE_INCOMPLETE_ROWS_SQL),
     "majority_class_baseline": (lab.majority_class_baseline, lab.MAJORITY_CLASS_BASELINE_SQL),
     "merge_latest_scores": (scoring.merge_latest_scores, scoring.MERGE_LATEST_SCORES_SQL),
