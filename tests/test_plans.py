@@ -46,3 +46,28 @@ def test_feature_drift_matches_direct_means(spark, tiny):
     assert abs(row["mean"] - direct) < 1e-9
     assert abs(row["shift"] - (row["mean"] - row["train_mean"]) / row["train_stddev"]) < 1e-12
 
+
+
+def test_monitoring_reports_stay_in_the_jvm_without_pair_joins(spark, tiny):
+    for df in (monitoring.calibration_by_model(spark, tiny), monitoring.prediction_drift_by_month(spark, tiny),
+               lab.grade_mix_by_producer(spark, tiny)):
+        plan = _executed(df)
+        assert "Python" not in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan
+        assert "SortAggregate" not in plan
+
+
+def test_calibration_shuffles_scalars_only(spark, tiny):
+    """The probability of the predicted grade is picked before the copies are
+    collapsed, so the vector never crosses a shuffle."""
+    df = monitoring.calibration_by_model(spark, tiny)
+    _executed(df)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert exchanges and all("probability" not in line for line in exchanges)
+
+
+def test_grade_mix_scan_reads_four_columns(spark, tiny):
+    scans = _scans(lab.grade_mix_by_producer(spark, tiny))
+    schema = scans[scans.index("ReadSchema: struct<") + len("ReadSchema: struct<"):].split(">")[0]
+    assert sorted(f.split(":")[0] for f in schema.split(",")) == ["producer_id", "quality", "received_at",
+                                                                   "sample_id"]
