@@ -37,3 +37,21 @@ def test_quarantine_and_clean_partition_every_row(spark, odd, scratch):
     total = wine_samples(spark, odd).count()
     assert quarantine.count() + clean.count() == total
     assert clean.count() == lab.complete_rows(wine_samples(spark, odd)).count()
+
+
+def test_grade_mix_by_producer_by_hand(spark, scratch):
+    """Made-up samples: producer 1 sends most of them, two are re-sent as exact
+    copies, one has no grade, and a month boundary splits producer 1's rows."""
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    jan, feb = dt.datetime(2024, 1, 31, 23, 30, tzinfo=utc), dt.datetime(2024, 2, 1, 0, 30, tzinfo=utc)
+    rows = [(i, 1, jan, 5) for i in range(1, 7)] + [(i, 1, jan, 6) for i in range(7, 9)]
+    rows += [(1, 1, jan, 5), (7, 1, jan, 6)]  # re-sent copies
+    rows += [(9, 1, feb, 7), (10, 1, feb, None), (11, 2, jan, 5)]
+    df = spark.createDataFrame(rows, "sample_id long, producer_id long, received_at timestamp, quality int")
+    df.write.parquet(f"{scratch}/wine_samples.parquet")
+    got = {(r["producer_id"], r["month"], r["grade"]): (r["samples"], r["share"])
+           for r in lab.grade_mix_by_producer(spark, scratch).collect()}
+    assert got == {(1, "2024-01", 5): (6, 0.75), (1, "2024-01", 6): (2, 0.25),
+                   (1, "2024-02", 7): (1, 1.0), (2, "2024-01", 5): (1, 1.0)}
