@@ -29,11 +29,17 @@ def main(argv=None) -> None:
     score.add_argument("--file", required=True, help="labelled ;-separated file or folder")
     score.add_argument("--models", required=True, help="folder holding the saved models")
     score.add_argument("--target", default="quality", help="name of the grade column")
+    for command in (train, score):
+        command.add_argument("--split-files", action="store_true",
+                             help="let several tasks read one large file; it must not have line breaks inside quotes")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tabgrade-{args.command}").getOrCreate()
     if args.command == "train":
-        result = train_and_compare(spark, args.train, args.valid, args.models)
+        result = train_and_compare(spark, args.train, args.valid, args.models, multiline=not args.split_files)
+        for name, preview in result.clean_previews.items():
+            print(f"clean {name} rows")
+            preview.show()
         for name, preview in result.previews.items():
             print(f"validation predictions of {name}")
             preview.show(truncate=False)
@@ -44,7 +50,7 @@ def main(argv=None) -> None:
         result.metrics.show()
     else:
         paths = {k: f"{args.models.rstrip('/')}/{k}" for k in KINDS}
-        evaluate_saved_models(spark, args.file, paths, args.target).show()
+        evaluate_saved_models(spark, args.file, paths, args.target, multiline=not args.split_files).show()
 
 
 if __name__ == "__main__":

@@ -73,15 +73,16 @@ def normalize_headers(df: DataFrame, to_snake_case: bool = False) -> DataFrame:
 def clean_table(df: DataFrame, spec: TableSpec = TableSpec(), to_snake_case: bool = True) -> DataFrame:
     """File view to clean table: clean names (refusing names that collide),
     drop incomplete rows over all columns, take the target as ``label`` (int)
-    and the features (double) in spec order. Renaming first changes no row,
+    and the features (double) in spec order. A value that is not a number counts
+    as missing. Renaming first changes no row,
     and rows are still dropped before the projection, so a gap in an unused
     column still removes the row."""
     named = normalize_headers(df, to_snake_case)
     complete = drop_incomplete(named)
     labelled = with_label(complete, spec.target)
     require_columns(labelled, spec.features)
-    return labelled.select(F.col(LABEL).cast("int").alias(LABEL),
-                           *[F.col(quote(f)).cast("double").alias(f) for f in spec.features])
+    return drop_incomplete(labelled.select(F.col(LABEL).try_cast("int").alias(LABEL),
+                                           *[F.col(quote(f)).try_cast("double").alias(f) for f in spec.features]))
 
 
 def incomplete_reason(df: DataFrame, columns=FILE_COLUMNS):

@@ -286,7 +286,8 @@ def quarantine_incomplete_rows(spark: SparkSession, data_dir: str, out_dir: str
     returns the quarantine as ``sample_id, split, reason``."""
     out_dir = out_dir or job_dir(spark, "quarantine_incomplete_rows", data_dir)
     path = split_clean_and_quarantine(wine_samples(spark, data_dir), out_dir)
-    return spark.read.parquet(f"{path}/status=quarantined").select("sample_id", "split", "reason")
+    return (spark.read.schema("sample_id bigint, split string, reason string, status string").parquet(path)
+            .where("status = 'quarantined'").select("sample_id", "split", "reason"))
 
 
 MAJORITY_CLASS_BASELINE_SQL = f"""

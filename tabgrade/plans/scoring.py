@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from ..operators.features import as_array
 from ..operators.models import LOGISTIC_REGRESSION, load_model, save_model
 from ..operators.profiling import feature_profile
 from ..schema import MEASUREMENTS
-from ..sources.tables import model_scores, pending_samples, wine_samples
+from ..sources.tables import model_scores, pending_samples, read_if_there, wine_samples
 from ..workspace import job_dir
 from .training import fit_models, training_rows
 
@@ -65,11 +64,11 @@ def score_pending(spark: SparkSession, model_path: str, requests: DataFrame, out
     try:
         good, bad = split_requests(unique, dedupe=False)
         pred_path, rej_path = f"{out_dir}/predictions", f"{out_dir}/rejected"
-        # Range-partitioning on (date, id) gives each task a few whole dates,
+        # Range-partitioning on (time, id) gives each task a few whole dates,
         # and splits a date holding many requests over several tasks, so the
         # write makes about one file per date instead of one per date and task.
-        (score_requests(spark, model, good)
-         .repartitionByRange("submitted_date", "request_id")
+        # It samples its input first, so it comes before the scoring.
+        (score_requests(spark, model, good.repartitionByRange("submitted_at", "request_id"))
          .write.mode("overwrite").partitionBy("submitted_date").parquet(pred_path))
         bad.select("request_id").write.mode("overwrite").parquet(rej_path)
     finally:
@@ -78,8 +77,9 @@ def score_pending(spark: SparkSession, model_path: str, requests: DataFrame, out
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("request_id", F.col("submitted_date").cast("date"), "prediction",
-                                           "max_probability")
+    """Predictions as written, by date; empty if there was nothing to score."""
+    columns = "request_id bigint, prediction double, max_probability double, submitted_date date"
+    return spark.read.schema(columns).parquet(path).select("request_id", "submitted_date", "prediction", "max_probability")
 
 
 def score_pending_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -122,17 +122,15 @@ def merge_scores(spark: SparkSession, batch: DataFrame, target: str, buckets: in
     """
     bucket = F.pmod(F.xxhash64(*MERGE_KEY), F.lit(buckets)).cast("int")
     incoming = latest_per_key(batch).withColumn("bucket", bucket)
-    try:
-        current = spark.read.parquet(target)
-    except AnalysisException:
-        current = None  # first merge: no table yet
+    current = read_if_there(spark, target)
     if current is not None:
         touched = incoming.select("bucket").distinct()
         current = current.join(touched, "bucket", "left_semi")
         incoming = latest_per_key(incoming.drop("bucket").unionByName(current.drop("bucket"))).withColumn(
             "bucket", bucket)
     merged = incoming.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One task per bucket, so a merge writes one file in each.
+    (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(target))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from itertools import islice
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -273,46 +274,45 @@ def pick_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick_best(compare_on_rows(spark, data_dir))
 
 
+FITS_AT_ONCE = 4
+
+
+def configured_pipeline(config) -> Pipeline:
+    """The unfitted pipeline that one row of the model catalog describes.
+    Settings that its classifier doesn't have are ignored."""
+    params = {k: v for k, v in config["params"].asDict().items() if v is not None}
+    allowed = {p.name for p in classifier(config["classifier"]).params}
+    params = {k: v for k, v in params.items() if PARAM_NAMES.get(k, k) in allowed}
+    return pipeline(WINE.with_features(config["features"]), config["classifier"], bool(config["with_scaler"]),
+                    bool(config["include_label"]), **params)
+
+
 def train_from_catalog(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Fit and validate every configuration of the model catalog and save
     each fitted model under its name: ``model_id, model_name, accuracy, f1``.
 
-    The catalog lists configurations, not data: each row becomes one fit, so
-    it is read to the driver (with a guard on its size) to build the
-    estimators; the fits themselves are distributed.
+    Configurations are read and fitted a few at a time. Each batch is saved and
+    validated before the next one, so only its metrics stay, and a catalog can
+    have any length.
     """
     root = root or job_dir(spark, "catalog_models", data_dir)
     catalog = model_catalog(spark, data_dir)
-    configs = catalog.limit(10001).collect()
-    if len(configs) > 10000:
-        raise ValueError("model catalog holds more than 10000 configurations; fit it in parts")
     samples = wine_samples(spark, data_dir)
     train = training_rows(samples, "train", keep=()).persist(StorageLevel.MEMORY_AND_DISK)
     valid = training_rows(samples, "valid", keep=())
-    models, names = {}, {}
+    done = []
     try:
         check_label_domain(train, LABEL)
-        pipes = {}
-        for cfg in configs:
-            spec = WINE.with_features(cfg["features"])
-            params = {k: v for k, v in cfg["params"].asDict().items() if v is not None}
-            allowed = {p.name for p in classifier(cfg["classifier"]).params}
-            params = {k: v for k, v in params.items() if PARAM_NAMES.get(k, k) in allowed}
-            key = str(cfg["model_id"])
-            pipes[key] = pipeline(spec, cfg["classifier"], bool(cfg["with_scaler"]),
-                                  bool(cfg["include_label"]), **params)
-            names[key] = cfg["model_name"]
-        for start in range(0, len(configs), 4):
-            batch = dict(list(pipes.items())[start:start + 4])
-            models.update(fit_concurrently(train, batch))
-        for key, model in models.items():
-            save_model(model, f"{root}/{names[key]}")
+        configs = catalog.toLocalIterator()
+        while batch := list(islice(configs, FITS_AT_ONCE)):
+            models = fit_concurrently(train, {str(cfg["model_id"]): configured_pipeline(cfg) for cfg in batch})
+            names = {str(cfg["model_id"]): cfg["model_name"] for cfg in batch}
+            save_models({names[key]: model for key, model in models.items()}, root)
+            done += [(int(r["model"]), names[r["model"]], r["accuracy"], r["f1"])
+                     for r in validation_metrics(models, valid).collect()]
     finally:
         train.unpersist()
-    result = validation_metrics(models, valid)
-    return (result.join(catalog.select(F.col("model_id").cast("string").alias("model"), "model_id", "model_name"),
-                        "model")
-            .select("model_id", "model_name", "accuracy", "f1"))
+    return spark.createDataFrame(done, "model_id bigint, model_name string, accuracy double, f1 double")
 
 
 # ---------------------------------------------------------------------------
@@ -322,30 +322,33 @@ def train_from_catalog(spark: SparkSession, data_dir: str, root: str | None = No
 @dataclass
 class JobResult:
     """What a training job reports: validation metrics, training metrics,
-    a preview of validation predictions and where the models went."""
+    previews of the clean tables and of validation predictions, and where the
+    models went."""
 
     metrics: DataFrame
     training_metrics: DataFrame | None = None
     previews: dict[str, DataFrame] = field(default_factory=dict)
     paths: dict[str, str] = field(default_factory=dict)
     models: dict[str, PipelineModel] = field(default_factory=dict)
+    clean_previews: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def read_clean_file(spark: SparkSession, path: str, spec: TableSpec = WINE) -> DataFrame:
+def read_clean_file(spark: SparkSession, path: str, spec: TableSpec = WINE, **reading) -> DataFrame:
     """A labelled semicolon file as the clean table: complete rows, clean
-    names, ``label`` then the features as doubles."""
-    return clean_table(read_delimited(spark, path), spec)
+    names, ``label`` then the features as doubles. ``reading`` goes to
+    ``read_delimited``; ``multiline=False`` lets Spark split large files."""
+    return clean_table(read_delimited(spark, path, **reading), spec)
 
 
 def train_and_compare(spark: SparkSession, train_path: str, valid_path: str, model_dir: str,
-                      spec: TableSpec = WINE, kinds=DEFAULT_MODELS, n_preview: int = 5) -> JobResult:
+                      spec: TableSpec = WINE, kinds=DEFAULT_MODELS, n_preview: int = 5, **reading) -> JobResult:
     """The trainer: clean both files, fit the classifiers on the training file,
     report validation accuracy and weighted F1 per model (no winner picked),
     report training metrics of the models that keep them, preview validation
     predictions and save every model under ``model_dir/<model>``, replacing
-    older ones."""
-    train = read_clean_file(spark, train_path, spec)
-    valid = read_clean_file(spark, valid_path, spec)
+    older ones. ``reading`` goes to ``read_delimited`` for both files."""
+    train = read_clean_file(spark, train_path, spec, **reading)
+    valid = read_clean_file(spark, valid_path, spec, **reading)
     models = fit_models(train, spec, kinds)
     paths = save_models(models, model_dir)
     result = validation_metrics(models, valid).select("model", "accuracy", "f1")
@@ -354,17 +357,19 @@ def train_and_compare(spark: SparkSession, train_path: str, valid_path: str, mod
                 if with_summary else None)
     previews = {k: m.transform(valid).select(as_array(FEATURES).alias("features"), LABEL, "prediction")
                 .limit(n_preview) for k, m in models.items()}
-    return JobResult(result, training, previews, paths, models)
+    clean = {"train": train.limit(n_preview), "valid": valid.limit(n_preview)}
+    return JobResult(result, training, previews, paths, models, clean)
 
 
 def single_model_job(spark: SparkSession, train_path: str, valid_path: str, model_path: str, kind: str,
-                     spec: TableSpec = WINE, n_preview: int = 5) -> JobResult:
+                     spec: TableSpec = WINE, n_preview: int = 5, **reading) -> JobResult:
     """One classifier end to end: clean both files, fit, report metrics on
     training rows (regression and forest) and validation rows as
     ``dataset, accuracy, f1``, preview five validation predictions and save
-    the model to ``model_path``, replacing an older one."""
-    train = read_clean_file(spark, train_path, spec)
-    valid = read_clean_file(spark, valid_path, spec)
+    the model to ``model_path``, replacing an older one. ``reading`` goes to
+    ``read_delimited`` for both files."""
+    train = read_clean_file(spark, train_path, spec, **reading)
+    valid = read_clean_file(spark, valid_path, spec, **reading)
     model = fit_models(train, spec, [kind])[kind]
     save_model(model, model_path)
     parts = []
@@ -378,12 +383,12 @@ def single_model_job(spark: SparkSession, train_path: str, valid_path: str, mode
 
 
 def evaluate_saved_models(spark: SparkSession, path: str, model_paths: dict[str, str],
-                          target: str = TARGET) -> DataFrame:
+                          target: str = TARGET, **reading) -> DataFrame:
     """The scorer: clean a labelled semicolon file (complete rows, clean
     names; the target keeps its name), load each saved model by path, score
     all rows with every model in one pass and report ``model, accuracy, f1``
     against the target."""
-    raw = read_delimited(spark, path)
+    raw = read_delimited(spark, path, **reading)
     clean = drop_incomplete(normalize_headers(raw, to_snake_case=True))
     if target not in clean.columns:
         raise ValueError(f"file has no {target!r} column; columns are {clean.columns}")

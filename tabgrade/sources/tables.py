@@ -4,6 +4,7 @@ and pushes filters into the Parquet scan."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 WINE_SAMPLES = "wine_samples"
@@ -45,3 +46,14 @@ def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EMBEDDINGS)
+
+
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet.
+    Any other trouble with reading it is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

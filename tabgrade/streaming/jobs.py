@@ -11,7 +11,8 @@ over all the input, also when it is stopped and restarted in between:
   model, written by exactly-once file sinks;
 * upload ingest: lines are staged per micro-batch, and an upload is loaded
   once a later upload has started (lines arrive in upload order) or when the
-  input is declared finished.
+  input is declared finished. If lines of it arrive later still, it is loaded
+  again as a whole, and readers take each upload from its last loading.
 
 De-duplication without a watermark keeps every key seen in state, since a
 copy may arrive any time later; large deployments should run with the
@@ -21,7 +22,6 @@ RocksDB state store provider
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,6 +30,8 @@ from ..operators.metrics import metrics
 from ..operators.models import load_model
 from ..plans.scoring import read_predictions, score_requests, split_requests
 from ..plans.uploads import ingest_frames
+from ..sources.tables import read_if_there
+from ..sources.uploads import TYPED_COLUMNS, TYPED_SCHEMA
 
 
 def _source(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
@@ -45,7 +47,7 @@ def run_running_metrics(spark: SparkSession, source: str, schema: StructType, ou
     per-model-version metrics of every distinct log line seen so far."""
     lines = _source(spark, source, schema, files_per_batch).select(
         "score_id", "model_name", "model_version", "label", "prediction")
-    cells = (lines.dropDuplicates(["score_id"]).where(F.col("label").isNotNull())
+    cells = (lines.where(F.col("label").isNotNull()).dropDuplicates(["score_id"])
              .groupBy("model_name", "model_version", F.col("label").cast("double").alias("label"),
                       F.col("prediction").cast("double").alias("prediction"))
              .count())
@@ -87,17 +89,10 @@ def read_streamed_predictions(spark: SparkSession, out: str) -> DataFrame:
     return read_predictions(spark, f"{out}/predictions")
 
 
-def _read_or_none(spark: SparkSession, path: str):
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None  # nothing written there yet
-
-
 def _low_mark(spark: SparkSession, out: str, step: int) -> int:
     """First staged batch that may still hold lines of an unloaded upload, as
     recorded by the last step before ``step``."""
-    progress = _read_or_none(spark, f"{out}/progress")
+    progress = read_if_there(spark, f"{out}/progress")
     if progress is None:
         return 0
     row = progress.where(F.col("step") < step).orderBy(F.col("step").desc()).select("low").first()
@@ -106,19 +101,23 @@ def _low_mark(spark: SparkSession, out: str, step: int) -> int:
 
 def _load_ready(spark: SparkSession, out: str, step: int, final: bool) -> None:
     """Load the staged uploads that are complete and not loaded before
-    ``step``, writing under partition ``step`` so that a replay of the same
-    step replaces its own output. Only staged batches from the low-water mark
-    on are read (partition pruning on ``batch_id``), so a step costs about
-    the lines of the uploads still open, not all lines seen so far."""
+    ``step``, and load again those that got more lines since, writing under
+    partition ``step`` so that a replay of the same step replaces its own output.
+    Only staged batches from the low-water mark on are read (partition pruning on
+    ``batch_id``), so a step costs about the lines of the uploads still open, not
+    all lines seen so far. Older batches are read only where late lines came."""
     last_batch = step // 2
     low = _low_mark(spark, out, step)
     seen = (spark.read.parquet(f"{out}/staging")
             .where((F.col("batch_id") >= low) & (F.col("batch_id") <= last_batch)))
     open_uploads = seen.select("upload_id", "uploaded_at").distinct()
-    done = _read_or_none(spark, f"{out}/loaded_uploads")
+    done, late = read_if_there(spark, f"{out}/loaded_uploads"), None
     if done is not None:
-        open_uploads = open_uploads.join(done.where(F.col("step") < step).select("upload_id"), "upload_id",
-                                         "left_anti")
+        done = done.where(F.col("step") < step).select("upload_id").distinct()
+        open_uploads = open_uploads.join(done, "upload_id", "left_anti")
+        if not final:
+            late = seen.where(F.col("batch_id") == last_batch).select("upload_id").distinct().join(done, "upload_id")
+            late = None if late.isEmpty() else late
     ready = open_uploads
     if not final:
         # Lines arrive in upload order: an upload is complete once a later one
@@ -127,6 +126,10 @@ def _load_ready(spark: SparkSession, out: str, step: int, final: bool) -> None:
         ready = open_uploads.where(F.col("uploaded_at") < F.lit(horizon)) if horizon is not None else \
             open_uploads.limit(0)
     ready_ids = ready.select("upload_id")
+    still_open = seen.join(open_uploads.join(ready_ids, "upload_id", "left_anti"), "upload_id", "left_semi")
+    if late is not None:
+        ready_ids = ready_ids.union(late)
+        seen = spark.read.parquet(f"{out}/staging").where(F.col("batch_id") <= last_batch)
     lines = seen.join(ready_ids, "upload_id", "left_semi").drop("batch_id")
     records, refused = ingest_frames(lines)
     dynamic = {"partitionOverwriteMode": "dynamic"}
@@ -136,7 +139,6 @@ def _load_ready(spark: SparkSession, out: str, step: int, final: bool) -> None:
      .partitionBy("step").parquet(f"{out}/refused"))
     (ready_ids.withColumn("step", F.lit(step)).write.mode("overwrite").options(**dynamic)
      .partitionBy("step").parquet(f"{out}/loaded_uploads"))
-    still_open = seen.join(open_uploads.join(ready_ids, "upload_id", "left_anti"), "upload_id", "left_semi")
     new_low = still_open.agg(F.min("batch_id")).first()[0]
     (spark.createDataFrame([(step, int(new_low) if new_low is not None else last_batch + 1)],
                            "step int, low int")
@@ -164,13 +166,29 @@ def run_upload_ingest(spark: SparkSession, source: str, schema: StructType, out:
 def finish_upload_ingest(spark: SparkSession, out: str) -> None:
     """Declare the input finished: load the uploads still waiting for a later
     upload to start. Safe to repeat."""
-    staged = _read_or_none(spark, f"{out}/staging")
+    staged = read_if_there(spark, f"{out}/staging")
     if staged is None:
         return
     last = staged.agg(F.max("batch_id")).first()[0]
     _load_ready(spark, out, 2 * int(last) + 1, final=True)
 
 
+def _last_loading(spark: SparkSession, out: str, rows: DataFrame) -> DataFrame:
+    """Rows of each upload from the step that loaded it last."""
+    loaded = read_if_there(spark, f"{out}/loaded_uploads")
+    if loaded is None:
+        return rows
+    return rows.join(loaded.groupBy("upload_id").agg(F.max("step").cast("int").alias("step")), ["upload_id", "step"], "left_semi")
+
+
 def read_streamed_typed(spark: SparkSession, out: str) -> DataFrame:
-    from ..sources.uploads import TYPED_COLUMNS
-    return spark.read.parquet(f"{out}/records").where(F.col("status") == "loaded").select(*TYPED_COLUMNS)
+    """The typed table that the upload ingest keeps; empty if nothing was loaded."""
+    rows = spark.read.schema(f"{TYPED_SCHEMA}, step int, status string").parquet(f"{out}/records")
+    return _last_loading(spark, out, rows.where("status = 'loaded'")).select(*TYPED_COLUMNS)
+
+
+def read_streamed_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Records that the upload ingest did not load, with the reason."""
+    rows = (spark.read.schema("upload_id bigint, record_no int, reason string, fields array<string>, step int, status string")
+            .parquet(f"{out}/records"))
+    return _last_loading(spark, out, rows.where("status = 'quarantined'")).select("upload_id", "record_no", "reason", "fields")
