@@ -55,6 +55,8 @@ class ChunkEncoder:
         self.words: dict[bytes, bytes] = {}
         self.chunks: dict[int, bytes] = {}
         self.seams: dict[tuple[str, str], bool] = {}
+        #: A tokenizer that has ids for blanks gets each text as a whole.
+        self.drops_blanks = self._encode([" \n a\t \n"]) == self._encode(["a"])
         self.tokens = pa.array([self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())])
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -87,6 +89,8 @@ class ChunkEncoder:
 
     def encode(self, column: pa.Array) -> list[bytes]:
         """Ids of each text of a string column."""
+        if not self.drops_blanks:
+            return self._encode([text or "" for text in column.to_pylist()])
         words = hash_words(column)
         n = len(words.hashes)
         if not n:

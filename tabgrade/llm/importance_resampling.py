@@ -36,8 +36,9 @@ def labelled_sample(labels: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
 
 
 def log_ratios(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
-    """Per bucket, the logarithm of its share among good texts over its share
-    among all texts. Only the 2**BITS summed counts reach the driver."""
+    """Per bucket, the logarithm of its count in good texts over the count that its
+    share of all texts lets expect. One more on both sides keeps rare n-grams from
+    deciding. Only the 2**BITS summed counts reach the driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, 1 << BITS), np.int64)
         for batch in slices(batches):
@@ -58,9 +59,7 @@ def log_ratios(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
         everywhere[bucket], good[bucket] = a, b
     if not good.sum():
         return np.zeros(1 << BITS)
-    prior = (everywhere + 1) / (everywhere.sum() + len(everywhere))
-    strength = len(good) * good.sum() / everywhere.sum()
-    return np.log((good + strength * prior) / (good.sum() + strength) / prior)
+    return np.log((good + 1) / (everywhere * good.sum() / everywhere.sum() + 1))
 
 
 def _weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
@@ -114,14 +113,16 @@ def resample_by_quality(docs: DataFrame, labels: DataFrame, keep_good: float = 0
     ``doc_id, log_weight, key, kept``.
 
     As many documents are drawn as weigh at least what ``keep_good`` of the good
-    labelled ones do. The models count all texts; the labelled documents that
-    make the good model and the bar are at most ``labelled_rows``. Null and empty
-    texts weigh 0, as much as a text that both models find equally likely.
-    Without any good label all documents stay."""
+    labelled ones do. The models count all texts; at most ``labelled_rows``
+    labelled documents are used. One in four of them sets the bar and the others
+    make the good model, so the bar holds for texts that the model doesn't know.
+    Null and empty texts weigh 0, as much as a text that both models find equally
+    likely. Without any good label all documents stay."""
     labelled = cut_lineage(labelled_sample(labels, labelled_rows))
-    scored = cut_lineage(_weights(docs, log_ratios(docs, labelled))
+    sets_bar = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(4)) == 0
+    scored = cut_lineage(_weights(docs, log_ratios(docs, labelled.where(~sets_bar)))
                          .withColumn("key", F.col("log_weight") + _gumbel(F.col("doc_id"), seed)))
-    bar = (scored.join(F.broadcast(labelled.where("good")), "doc_id")
+    bar = (scored.join(F.broadcast(labelled.where("good").where(sets_bar)), "doc_id")
            .agg(F.percentile("log_weight", F.lit(1 - keep_good))).first()[0])
     if bar is None:
         return scored.withColumn("kept", F.lit(True))

@@ -3,8 +3,8 @@
 Documents and benchmark items are cut into passages, weighted by TF-IDF over
 the benchmark's words. A distributed randomised SVD finds the directions in
 which the documents' passages vary most. Passages that lie close to a piece of
-an item there are candidates. A candidate must hold the piece's rarest word,
-which stands for the answer, and must share a long enough common subsequence of
+an item there are candidates. A candidate must hold one of the piece's rarest
+words, which stand for the answer, and must share a long enough common subsequence of
 words with the whole item.
 """
 
@@ -22,6 +22,7 @@ from .word_hashes import Words, hash_words, slices
 
 STRETCH = 16
 ITEMS_AT_ONCE = 5_000
+ANSWER_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -136,7 +137,7 @@ def _find(docs: DataFrame, items: _Items, rarity: np.ndarray, basis: np.ndarray,
     size = len(rarity)
     numbers = [items.features(piece)[1] for _, piece in items.pieces]
     pieces = _unit(np.stack([latent[f].sum(axis=0) for f in numbers]))
-    answers = np.array([f[np.argmax(rarity[f])] for f in numbers])
+    answers = np.stack([np.resize(f[np.argsort(-rarity[f], kind="stable")[:ANSWER_WORDS]], ANSWER_WORDS) for f in numbers])
     owner = np.array([i for i, _ in items.pieces])
 
     def matches(batch: pa.RecordBatch) -> dict[tuple[int, int], float]:
@@ -150,8 +151,8 @@ def _find(docs: DataFrame, items: _Items, rarity: np.ndarray, basis: np.ndarray,
         passages = _unit(halves[:-1] + halves[1:] * joined[:, None])
         passage, piece = np.nonzero(passages @ pieces.T >= settings.cosine)
         present = np.unique(stretch[known] * size + feature)
-        held = np.isin(passage * size + answers[piece], present) | (
-            joined[passage] & np.isin((passage + 1) * size + answers[piece], present))
+        sought = passage[:, None] * size + answers[piece]
+        held = (np.isin(sought, present) | (joined[passage, None] & np.isin(sought + size, present))).any(axis=1)
         found: dict[tuple[int, int], float] = {}
         starts = np.searchsorted(stretch, np.arange(len(texts)))
         for p, i in {(int(p), int(owner[q])) for p, q in zip(passage[held], piece[held])}:
