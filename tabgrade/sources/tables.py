@@ -49,11 +49,11 @@ def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if nothing was written there yet.
-    Any other trouble with reading it is an error."""
+    """The Parquet table at ``path``, or None if there is no folder or no file in
+    it, as after writing no rows by partition. Any other trouble is an error."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None

@@ -68,3 +68,9 @@ def test_constant_feature_scales_to_zero(spark):
     values = [r["v"] for r in out.collect()]
     assert all(v[0] == 0.0 for v in values)
     assert [round(v[1], 9) for v in values] == [0.5, 1.5, 2.5]  # b / 2, its sample deviation
+
+
+def test_a_value_that_is_no_number_drops_only_its_row(spark, scratch):
+    path = write(scratch, "l", [STRAY_FIRST, ROW, "n/a" + ROW[3:], ROW[:-1] + "good"])
+    assert read_clean_file(spark, path).count() == 1
+    assert read_clean_file(spark, path, multiline=False).count() == 1

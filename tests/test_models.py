@@ -91,10 +91,32 @@ def test_scoring_and_metrics_plans_stay_in_the_jvm(spark, tiny):
 def test_one_pass_scoring_equals_separate_scoring(spark, tiny):
     samples = wine_samples(spark, tiny)
     models = training.fit_models(training.training_rows(samples, "train"))
-    long = training.score_all_models(spark, tiny)
-    rows = samples.where(F.col("split") == "test").dropna(subset=list(RULE.features[:0]) or None)
-    assert long.select("sample_id").distinct().count() * 3 == long.count()
-    dis = training.model_disagreement(spark, tiny).collect()
-    wide = long.groupBy("sample_id").agg(F.count_distinct("prediction").alias("k"))
-    assert wide.where(F.col("k") > 1).count() == len(dis)
-    del rows, models
+    valid = training.training_rows(samples, "valid")
+    wide = training.score_many(models, valid, keep=["sample_id"])
+    together = {(r["sample_id"], r["model"]): r["prediction"]
+                for r in training.long_predictions(wide, ["sample_id"], list(models)).collect()}
+    apart = {(r["sample_id"], name): r["prediction"] for name, model in models.items()
+             for r in model.transform(valid).select("sample_id", "prediction").collect()}
+    assert together == apart
+
+
+def test_best_model_breaks_ties_by_accuracy_then_name(spark):
+    rows = [("b", 0.7, 0.6), ("a", 0.7, 0.6), ("c", 0.6, 0.6), ("d", 0.9, 0.5)]  # made-up metrics
+    table = spark.createDataFrame(rows, "model string, accuracy double, f1 double")
+    assert training.pick_best(table).first()["model"] == "a"
+
+
+def test_scored_rows_obey_the_laws_of_probability(spark, tiny):
+    rows = training.score_test_rows(spark, tiny).limit(200).collect()
+    assert rows
+    for r in rows:
+        assert abs(sum(r["probability"]) - 1) < 1e-9 and r["probability"][int(r["prediction"])] == max(r["probability"])
+
+
+def test_catalog_is_fitted_in_batches(spark, tiny, scratch, monkeypatch):
+    monkeypatch.setattr(training, "FITS_AT_ONCE", 2)
+    catalog = spark.read.parquet(f"{tiny}/model_catalog.parquet").where("classifier = 'decision_tree'")
+    monkeypatch.setattr(training, "model_catalog", lambda *_: catalog)
+    rows = training.train_from_catalog(spark, tiny, scratch).collect()
+    assert sorted(r["model_id"] for r in rows) == sorted(r["model_id"] for r in catalog.collect())
+    assert all(0 <= r["accuracy"] <= 1 for r in rows)

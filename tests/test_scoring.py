@@ -18,3 +18,20 @@ def test_pending_requests_scored_or_rejected_once(spark, odd, scratch):
         rejected = [r["request_id"] for r in spark.read.parquet(f"{scratch}/rejected").collect()]
         assert len(rejected) == len(set(rejected)) and set(rejected) == want_all - want_scored
         assert all(0 <= r["max_probability"] <= 1 for r in scored)
+
+
+def test_latest_scores_do_not_depend_on_the_order_of_batches(spark, scratch):
+    """Made-up log lines: an older late row, a tie in time and a repeated batch."""
+    from datetime import datetime
+
+    from tabgrade.plans.scoring import MERGE_KEY, merge_scores
+
+    schema = "score_id bigint, model_name string, model_version int, sample_id bigint, prediction double, scored_at timestamp"
+    day = lambda d: datetime(2024, 1, d)
+    first = spark.createDataFrame([(1, "a", 1, 10, 5.0, day(2)), (2, "a", 1, 11, 6.0, day(2))], schema)
+    second = spark.createDataFrame([(3, "a", 1, 10, 4.0, day(1)), (4, "a", 1, 11, 7.0, day(2)), (5, "b", 1, 10, 5.0, day(3))], schema)
+    for name, batches in (("forth", (first, second, second)), ("back", (second, first))):
+        for batch in batches:
+            merge_scores(spark, batch, f"{scratch}/{name}")
+        rows = spark.read.parquet(f"{scratch}/{name}").select(*MERGE_KEY, "score_id", "prediction").collect()
+        assert sorted(map(tuple, rows)) == [("a", 1, 10, 1, 5.0), ("a", 1, 11, 4, 7.0), ("b", 1, 10, 5, 5.0)]

@@ -29,3 +29,32 @@ def test_running_metrics_survive_restart_and_count_copies_once(spark, scratch):
     want = sorted(tuple(r) for r in metrics(batch, by=["model_name", "model_version"]).collect())
     assert got == want
     assert {r[0]: r[2] for r in got} == {"a": 3, "b": 1}
+
+
+def test_late_lines_load_an_upload_again(spark, scratch):
+    """A made-up upload arrives in two parts, with another upload and a restart
+    between them. The tables end as if all lines had come at once."""
+    from tabgrade.plans.uploads import ingest, read_typed
+    from tabgrade.schema import FILE_HEADER_NAMES
+
+    row = "8.3;0.42;0.17;2.7;0.061;19;48;0.9951;3.27;0.71;10.6;"
+    schema = "upload_id bigint, line_no int, file_name string, producer_id bigint, uploaded_at timestamp, line string"
+
+    def lines(upload, first, texts):
+        at = dt.datetime(2024, 1, upload)
+        return [(upload, first + i, f"{upload}.csv", 1, at, text) for i, text in enumerate(texts)]
+
+    header = ";".join(FILE_HEADER_NAMES)
+    arrivals = [lines(1, 1, [header, row + "5", "1;2"]), lines(2, 1, [header, row + "6"]),
+                lines(1, 4, [row + "7", "n/a;" + row[4:] + "5"])]
+    source, out = f"{scratch}/src", f"{scratch}/out"
+    for part in (arrivals[:2], arrivals[2:]):
+        for rows in part:
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+            jobs.run_upload_ingest(spark, source, spark.createDataFrame([], schema).schema, out, f"{scratch}/checkpoint")
+    jobs.finish_upload_ingest(spark, out)
+    paths = ingest(spark.createDataFrame(sum(arrivals, []), schema), f"{scratch}/batch")
+    assert sorted(map(tuple, jobs.read_streamed_typed(spark, out).collect())) == sorted(map(tuple, read_typed(spark, paths).collect()))
+    assert jobs.read_streamed_typed(spark, out).count() == 3
+    assert sorted((r[0], r[1], r[2]) for r in jobs.read_streamed_quarantine(spark, out).collect()) == [
+        (1, 2, "incomplete"), (1, 4, "malformed")]
