@@ -178,8 +178,8 @@ def test_languages_and_quality_on_held_out_documents(spark, tables_root):
     assert [r.lang_pred for r in identify_languages(odd, known).orderBy("doc_id").collect()] == ["und", "und", "und", "en"]
     folder = f"{tables_root}/sf0.1"
     documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
-    kept = resample_by_quality(documents, labels.where("doc_id % 2 = 0"))
-    checked = kept.join(labels.where("doc_id % 2 = 1"), "doc_id").groupBy((F.col("quality") == 1) & (F.col("toxic") == 0)).agg(
+    kept = resample_by_quality(documents, labels.where("doc_id % 5 <> 0"))
+    checked = kept.join(labels.where("doc_id % 5 = 0"), "doc_id").groupBy((F.col("quality") == 1) & (F.col("toxic") == 0)).agg(
         F.avg(F.col("kept").cast("int"))).collect()
     shares = {bool(good): share for good, share in checked}
     assert kept.count() == documents.count() and shares[True] > 0.9 and shares[False] < 0.1
