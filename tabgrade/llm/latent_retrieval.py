@@ -134,10 +134,14 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def _find(docs: DataFrame, items: _Items, rarity: np.ndarray, basis: np.ndarray, settings: Retrieval, id_type: str) -> DataFrame:
     latent = (basis * rarity[:, None]).astype(np.float32)
-    size = len(rarity)
     numbers = [items.features(piece)[1] for _, piece in items.pieces]
     pieces = _unit(np.stack([latent[f].sum(axis=0) for f in numbers]))
-    answers = np.stack([np.resize(f[np.argsort(-rarity[f], kind="stable")[:ANSWER_WORDS]], ANSWER_WORDS) for f in numbers])
+    rarest = [np.unique(f[np.argsort(-rarity[f], kind="stable")[:ANSWER_WORDS]]) for f in numbers]
+    # Which pieces a word is an answer of: those from answer_starts[word] on, answer_counts[word] of them.
+    answers = np.concatenate(rarest)
+    answer_pieces = np.repeat(np.arange(len(rarest)), [len(f) for f in rarest])[np.argsort(answers, kind="stable")]
+    answer_counts = np.bincount(answers, minlength=len(rarity))
+    answer_starts = np.cumsum(answer_counts) - answer_counts
     owner = np.array([i for i, _ in items.pieces])
 
     def matches(batch: pa.RecordBatch) -> dict[tuple[int, int], float]:
@@ -149,13 +153,16 @@ def _find(docs: DataFrame, items: _Items, rarity: np.ndarray, basis: np.ndarray,
         halves = _sums(latent[feature], stretch[known], len(texts) + 1)
         joined = np.append(texts[1:] == texts[:-1], False)
         passages = _unit(halves[:-1] + halves[1:] * joined[:, None])
-        passage, piece = np.nonzero(passages @ pieces.T >= settings.cosine)
-        present = np.unique(stretch[known] * size + feature)
-        sought = passage[:, None] * size + answers[piece]
-        held = (np.isin(sought, present) | (joined[passage, None] & np.isin(sought + size, present))).any(axis=1)
+        counts = answer_counts[feature]
+        ends = np.cumsum(counts)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(answer_starts[feature] - ends + counts, counts)
+        held = np.zeros((len(texts) + 1, len(pieces)), bool)
+        held[np.repeat(stretch[known], counts), answer_pieces[at]] = True
+        held = held[:-1] | (held[1:] & joined[:, None])
+        passage, piece = np.nonzero((passages @ pieces.T >= settings.cosine) & held)
         found: dict[tuple[int, int], float] = {}
         starts = np.searchsorted(stretch, np.arange(len(texts)))
-        for p, i in {(int(p), int(owner[q])) for p, q in zip(passage[held], piece[held])}:
+        for p, i in {(int(p), int(owner[q])) for p, q in zip(passage, piece)}:
             text, item = int(texts[p]), items.words[i]
             around = words.hashes[max(words.bounds[text], starts[p] - len(item)):
                                   min(words.bounds[text + 1], starts[p] + 2 * STRETCH + len(item))]
