@@ -62,12 +62,13 @@ def _stretches(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return before[words.text] + place // STRETCH, np.repeat(np.arange(len(counts)), counts)
 
 
-def _sums(values: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
-    """Sums of the rows of each of n groups; the groups come in order."""
-    out = np.zeros((n, values.shape[1]), values.dtype)
+def _sums(table: np.ndarray, columns: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
+    """For each of n groups, the sum of its columns of the table. The groups come
+    in order. Sums run along the rows, where numpy adds neighbours in memory."""
+    out = np.zeros((len(table), n), table.dtype)
     if len(groups):
         firsts = np.flatnonzero(np.diff(groups, prepend=-1))
-        out[groups[firsts]] = np.add.reduceat(values, firsts, axis=0)
+        out[:, groups[firsts]] = np.add.reduceat(np.take(table, columns, axis=1), firsts, axis=1)
     return out
 
 
@@ -97,19 +98,19 @@ def _directions(docs: DataFrame, items: _Items, rarity: np.ndarray, rank: int) -
     vectors. Cosines don't depend on which basis of that space is used."""
     size = len(items.vocabulary)
     rank = min(rank, size)
-    start = (np.random.default_rng(5).standard_normal((size, rank)) * rarity[:, None]).astype(np.float32)
+    start = np.ascontiguousarray((np.random.default_rng(5).standard_normal((size, rank)) * rarity[:, None]).T, np.float32)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, rank))
+        total = np.zeros((rank, size))
         for batch in slices(batches):
             words = hash_words(batch.column("text"), lower_ascii=True)
             stretch, texts = _stretches(words)
             known, feature = items.features(words.hashes)
-            seen = _sums(start[feature], stretch[known], len(texts))
+            seen = _sums(start, feature, stretch[known], len(texts))
             order = np.argsort(feature, kind="stable")
-            total += _sums(seen[stretch[known][order]], feature[order], size)
-        total *= rarity[:, None]
-        cells = pa.FixedSizeListArray.from_arrays(pa.array(total.ravel()), rank).cast(pa.list_(pa.float64()))
+            total += _sums(seen, stretch[known][order], feature[order], size)
+        total *= rarity
+        cells = pa.FixedSizeListArray.from_arrays(pa.array(total.T.ravel()), rank).cast(pa.list_(pa.float64()))
         yield pa.RecordBatch.from_arrays([pa.array(range(size), pa.int64()), cells], ["feature", "row"])
 
     rows = (docs.select("text").mapInArrow(multiply, "feature long, row array<double>")
@@ -128,14 +129,15 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return int(best[-1])
 
 
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return (rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+def _unit(columns: np.ndarray) -> np.ndarray:
+    return (columns / np.maximum(np.linalg.norm(columns, axis=0), 1e-9)).astype(np.float32)
 
 
 def _find(docs: DataFrame, items: _Items, rarity: np.ndarray, basis: np.ndarray, settings: Retrieval, id_type: str) -> DataFrame:
-    latent = (basis * rarity[:, None]).astype(np.float32)
+    latent = np.ascontiguousarray((basis * rarity[:, None]).T, np.float32)
     numbers = [items.features(piece)[1] for _, piece in items.pieces]
-    pieces = _unit(np.stack([latent[f].sum(axis=0) for f in numbers]))
+    pieces = _unit(np.column_stack([latent[:, f].sum(axis=1) for f in numbers]))
+    wanted = [items.features(item)[1] for item in items.words]
     rarest = [np.unique(f[np.argsort(-rarity[f], kind="stable")[:ANSWER_WORDS]]) for f in numbers]
     # Which pieces a word is an answer of: those from answer_starts[word] on, answer_counts[word] of them.
     answers = np.concatenate(rarest)
@@ -150,23 +152,30 @@ def _find(docs: DataFrame, items: _Items, rarity: np.ndarray, basis: np.ndarray,
         if not len(texts):
             return {}
         known, feature = items.features(words.hashes)
-        halves = _sums(latent[feature], stretch[known], len(texts) + 1)
+        halves = _sums(latent, feature, stretch[known], len(texts) + 1)
         joined = np.append(texts[1:] == texts[:-1], False)
-        passages = _unit(halves[:-1] + halves[1:] * joined[:, None])
+        passages = _unit(halves[:, :-1] + halves[:, 1:] * joined)
         counts = answer_counts[feature]
         ends = np.cumsum(counts)
         at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(answer_starts[feature] - ends + counts, counts)
-        held = np.zeros((len(texts) + 1, len(pieces)), bool)
+        held = np.zeros((len(texts) + 1, len(owner)), bool)
         held[np.repeat(stretch[known], counts), answer_pieces[at]] = True
         held = held[:-1] | (held[1:] & joined[:, None])
-        passage, piece = np.nonzero((passages @ pieces.T >= settings.cosine) & held)
+        passage, piece = np.nonzero((passages.T @ pieces >= settings.cosine) & held)
         found: dict[tuple[int, int], float] = {}
         starts = np.searchsorted(stretch, np.arange(len(texts)))
+        # Words by their number in the vocabulary; one number more stands for all others.
+        numbered = np.full(len(words.hashes), len(rarity))
+        numbered[known] = feature
+        present = np.zeros(len(rarity) + 1, bool)
         for p, i in {(int(p), int(owner[q])) for p, q in zip(passage, piece)}:
-            text, item = int(texts[p]), items.words[i]
-            around = words.hashes[max(words.bounds[text], starts[p] - len(item)):
-                                  min(words.bounds[text + 1], starts[p] + 2 * STRETCH + len(item))]
-            if np.isin(item, around).mean() >= settings.shared:
+            text, item = int(texts[p]), wanted[i]
+            around = numbered[max(words.bounds[text], starts[p] - len(item)):
+                              min(words.bounds[text + 1], starts[p] + 2 * STRETCH + len(item))]
+            present[around] = True
+            common = np.count_nonzero(present[item])
+            present[around] = False
+            if common / len(item) >= settings.shared:
                 shared = common_subsequence(item, around) / len(item)
                 if shared >= max(settings.shared, found.get((text, i), 0)):
                     found[text, i] = shared
