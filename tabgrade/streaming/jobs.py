@@ -8,7 +8,7 @@ over all the input, also when it is stopped and restarted in between:
   then confusion cells in complete mode (the cells are few: versions x
   classes x classes), each micro-batch turning them into the metrics table;
 * request scoring: de-duplication by ``request_id`` and scoring with a saved
-  model, written by exactly-once file sinks;
+  model; each micro-batch writes its own partition, so a replay replaces it;
 * upload ingest: lines are staged per micro-batch, and an upload is loaded
   once a later upload has started (lines arrive in upload order) or when the
   input is declared finished. If lines of it arrive later still, it is loaded
@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from ..operators.metrics import metrics
 from ..operators.models import load_model
-from ..plans.scoring import read_predictions, score_requests, split_requests
+from ..plans.scoring import REQUEST_COLUMNS, read_predictions, score_requests, split_requests
 from ..plans.uploads import ingest_frames
 from ..sources.tables import read_if_there
 from ..sources.uploads import TYPED_COLUMNS, TYPED_SCHEMA
@@ -69,19 +69,29 @@ def run_request_scoring(spark: SparkSession, source: str, schema: StructType, mo
                         checkpoint: str, files_per_batch: int | None = 1) -> dict[str, str]:
     """Score every request file now in ``source`` with the saved model, each
     request once however often it is resubmitted. Predictions go to
-    ``out/predictions`` by submission date, rejected ids to ``out/rejected``;
-    both sinks are exactly-once across restarts."""
+    ``out/predictions`` by micro-batch and submission date, rejected ids to
+    ``out/rejected`` by micro-batch. One query feeds both, so the source is read
+    and de-duplicated once."""
     model = load_model(model_path)
-    requests = _source(spark, source, schema, files_per_batch).dropDuplicates(["request_id"])
-    good, bad = split_requests(requests, dedupe=False)
+    requests = _source(spark, source, schema, files_per_batch).select(*REQUEST_COLUMNS).dropDuplicates(["request_id"])
     pred_path, rej_path = f"{out}/predictions", f"{out}/rejected"
-    q1 = (score_requests(spark, model, good).writeStream.format("parquet")
-          .partitionBy("submitted_date").option("path", pred_path)
-          .option("checkpointLocation", f"{checkpoint}/predictions").trigger(availableNow=True).start())
-    q2 = (bad.select("request_id").writeStream.format("parquet").option("path", rej_path)
-          .option("checkpointLocation", f"{checkpoint}/rejected").trigger(availableNow=True).start())
-    q1.awaitTermination()
-    q2.awaitTermination()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            good, bad = split_requests(batch, dedupe=False)
+            # Ranges of time give each task whole dates, hence about one file per date.
+            scored = score_requests(spark, model, good.repartitionByRange("submitted_at", "request_id"))
+            for rows, path, parts in ((scored, pred_path, ["batch_id", "submitted_date"]),
+                                      (bad.select("request_id"), rej_path, ["batch_id"])):
+                (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+        finally:
+            batch.unpersist()
+
+    query = (requests.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
     return {"predictions": pred_path, "rejected": rej_path}
 
 

@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -58,3 +59,26 @@ def test_late_lines_load_an_upload_again(spark, scratch):
     assert jobs.read_streamed_typed(spark, out).count() == 3
     assert sorted((r[0], r[1], r[2]) for r in jobs.read_streamed_quarantine(spark, out).collect()) == [
         (1, 2, "incomplete"), (1, 4, "malformed")]
+
+
+def test_streamed_requests_score_as_in_batch(spark, odd, scratch):
+    """Requests arrive in two parts with a restart between them, and all of the
+    first part is sent again with the second."""
+    from tabgrade.plans.scoring import default_regression, read_predictions, score_pending
+    from tabgrade.sources.tables import pending_samples
+
+    model, source, out = f"{scratch}/model", f"{scratch}/src", f"{scratch}/out"
+    default_regression(spark, odd, model)
+    requests = pending_samples(spark, odd)
+    for part in (requests.where("request_id % 2 = 0"), requests):
+        part.coalesce(1).write.mode("append").parquet(source)
+        paths = jobs.run_request_scoring(spark, source, requests.schema, model, out, f"{scratch}/checkpoint")
+    want = score_pending(spark, model, requests, f"{scratch}/batch")
+    key = lambda r: (r[0] is None, r[0])
+    assert sorted(map(tuple, jobs.read_streamed_predictions(spark, out).collect()), key=key) == sorted(
+        map(tuple, read_predictions(spark, want["predictions"]).collect()), key=key)
+    ids = lambda path: sorted((r[0] for r in spark.read.parquet(path).select("request_id").collect()), key=str)
+    assert ids(paths["rejected"]) == ids(want["rejected"])
+    for batch in Path(paths["predictions"]).glob("batch_id=*"):
+        dates = list(batch.glob("submitted_date=*"))
+        assert len(list(batch.glob("*/*.parquet"))) < len(dates) + 8  # the session has 8 shuffle partitions
