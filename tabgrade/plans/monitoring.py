@@ -325,3 +325,48 @@ def prediction_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
                            utc_month(spark, F.col("scored_at")).alias("month"))
     train = drop_incomplete(wine_samples(spark, data_dir).where(F.col("split") == "train"), FILE_COLUMNS)
     return prediction_drift(scores, train.select(F.col("quality").alias("label")))
+
+
+COMPARE_MODELS_ON_SHARED_SAMPLES_SQL = """
+WITH latest AS (
+    SELECT model_name, model_version, sample_id, arg_max(prediction = label, (scored_at, score_id)) AS ok
+    FROM model_scores WHERE label IS NOT NULL GROUP BY model_name, model_version, sample_id),
+pairs AS (
+    SELECT a.model_name AS model_a, a.model_version AS version_a, b.model_name AS model_b, b.model_version AS version_b,
+           count(*) AS samples, count(*) FILTER (a.ok AND b.ok) AS both_right, count(*) FILTER (a.ok AND NOT b.ok) AS only_a_right,
+           count(*) FILTER (b.ok AND NOT a.ok) AS only_b_right, count(*) FILTER (NOT a.ok AND NOT b.ok) AS neither_right
+    FROM latest a JOIN latest b ON a.sample_id = b.sample_id AND (a.model_name, a.model_version) < (b.model_name, b.model_version)
+    GROUP BY ALL)
+SELECT *, (only_a_right - only_b_right) / sqrt(nullif(only_a_right + only_b_right, 0)) AS z FROM pairs
+"""
+
+
+def paired_outcomes(scores: DataFrame) -> DataFrame:
+    """For each two model versions that scored some of the same samples: on how
+    many of these both, one or neither was right, and McNemar's ``z``, positive
+    if the first is better and null if they never differ.
+
+    A version's latest score of a sample counts. Samples on which the same
+    versions were right and wrong are counted first, and pairs are made of those
+    few counts, so their number doesn't grow with the samples."""
+    latest = (scores.where(F.col("label").isNotNull()).groupBy("sample_id", "model_name", "model_version")
+              .agg(F.max(F.struct("scored_at", "score_id", (F.col("prediction") == F.col("label")).alias("ok"))).alias("last")))
+    outcome = F.struct("model_name", "model_version", F.col("last.ok").alias("ok"))
+    patterns = (latest.groupBy("sample_id").agg(F.array_sort(F.collect_list(outcome)).alias("outcomes"))
+                .groupBy("outcomes").agg(F.count("*").alias("n")))
+    pairs = (patterns.select("outcomes", "n", F.posexplode("outcomes").alias("at", "a"))
+             .select("n", "a", F.explode(F.slice("outcomes", F.col("at") + 2, F.size("outcomes"))).alias("b")))
+    a, b = F.col("a.ok"), F.col("b.ok")
+    samples = lambda which: F.sum(F.when(which, F.col("n")).otherwise(0))
+    counts = (pairs.groupBy(F.col("a.model_name").alias("model_a"), F.col("a.model_version").alias("version_a"),
+                            F.col("b.model_name").alias("model_b"), F.col("b.model_version").alias("version_b"))
+              .agg(F.sum("n").alias("samples"), samples(a & b).alias("both_right"), samples(a & ~b).alias("only_a_right"),
+                   samples(~a & b).alias("only_b_right"), samples(~a & ~b).alias("neither_right")))
+    differ = F.col("only_a_right") + F.col("only_b_right")
+    return counts.withColumn("z", F.when(differ > 0, (F.col("only_a_right") - F.col("only_b_right")) / F.sqrt(differ)))
+
+
+def compare_models_on_shared_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deployed model versions in pairs, on the samples that both have scored:
+    tells a better model from one that met easier wines."""
+    return paired_outcomes(model_scores(spark, data_dir))

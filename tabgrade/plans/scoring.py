@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import utc_date
 from ..operators.cleaning import dedupe_by_key, drop_incomplete
 from ..operators.features import as_array
-from ..operators.models import LOGISTIC_REGRESSION, load_model, save_model
+from ..operators.models import LOGISTIC_REGRESSION, fitted_classifier, load_model, save_model
 from ..operators.profiling import feature_profile
 from ..schema import MEASUREMENTS
 from ..sources.tables import model_scores, pending_samples, read_if_there, wine_samples
@@ -176,3 +176,38 @@ def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = dedupe_by_key(pending_samples(spark, data_dir).select(*REQUEST_COLUMNS), ["request_id"])
     train = training_rows(wine_samples(spark, data_dir), "train", keep=())
     return feature_drift(requests, train, spark)
+
+
+def measurement_effects(model: PipelineModel, requests: DataFrame, means: dict[str, float]) -> DataFrame:
+    """Per request and measurement: the grade that a multinomial regression
+    predicts, its probability, and ``effect``, by how much that probability
+    exceeds the one with this measurement alone at its mean.
+
+    The regression is linear before the last step, so moving one measurement
+    shifts each grade's score by a known amount; requests are scored once."""
+    weights = fitted_classifier(model).coefficientMatrix.toArray()
+    moved = [F.struct(F.lit(name).alias("measurement"), (F.col(name) - F.lit(means[name])).alias("distance"),
+                      F.array(*[F.lit(float(w)) for w in weights[:, i]]).alias("weights"))
+             for i, name in enumerate(model.stages[0].getInputCols())]
+
+    def probability(scores):
+        top = F.array_max(scores)
+        total = F.aggregate(scores, F.lit(0.0), lambda so_far, s: so_far + F.exp(s - top))
+        return F.exp(F.get(scores, F.col("prediction").cast("int")) - top) / total
+
+    scored = (model.transform(requests).withColumn("scores", as_array("rawPrediction"))
+              .select("request_id", "prediction", "scores", probability(F.col("scores")).alias("probability"),
+                      F.explode(F.array(*moved)).alias("moved")))
+    at_mean = F.zip_with("scores", "moved.weights", lambda s, w: s - w * F.col("moved.distance"))
+    return scored.select("request_id", "moved.measurement", "prediction", "probability",
+                         (F.col("probability") - probability(at_mean)).alias("effect"))
+
+
+def explain_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each measurement of a waiting request speaks for or against the
+    predicted grade. Requests that lack a measurement are left out."""
+    train = training_rows(wine_samples(spark, data_dir), "train", keep=())
+    model = fit_models(train, kinds=[LOGISTIC_REGRESSION])[LOGISTIC_REGRESSION]
+    means = train.agg(*[F.avg(m).alias(m) for m in MEASUREMENTS]).first().asDict()
+    complete, _ = split_requests(pending_samples(spark, data_dir))
+    return measurement_effects(model, complete, means)

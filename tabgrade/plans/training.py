@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import quote
+from ..functions.columns import quote, utc_date
 from ..operators.cleaning import clean_table, dedupe_by_key, drop_incomplete, normalize_headers, with_label
 from ..operators.features import FEATURES, as_array
 from ..operators.metrics import metrics
@@ -427,3 +427,35 @@ def compare_on_vectors(train: DataFrame, valid: DataFrame, kinds=DEFAULT_MODELS)
     finally:
         train.unpersist()
     return validation_metrics(models, valid).select("model", "accuracy", "f1")
+
+
+YEARLY_FIGURES = ("year int, model string, train_rows bigint, rows bigint, accuracy double, f1 double, "
+                  "first_accuracy double, first_f1 double")
+
+
+def replay_years(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """For each year of ``rows`` (``year, label`` and the measurements) but the
+    earliest, and each classifier: how well it predicts that year when fitted on
+    all earlier years, and when fitted on the earliest year alone.
+
+    Only the figures of each year reach the driver, and its models are released
+    before the next."""
+    sizes = rows.groupBy("year").count().orderBy("year").collect()
+    first, seen, figures = {}, 0, []
+    for earlier, this in zip(sizes, sizes[1:]):
+        seen += earlier["count"]
+        retrained = fit_models(rows.where(F.col("year") < this["year"]).drop("year"))
+        first = first or retrained
+        models = {f"retrained_{k}": m for k, m in retrained.items()} | {f"first_{k}": m for k, m in first.items()}
+        found = {r["model"]: r for r in validation_metrics(models, rows.where(F.col("year") == this["year"])).collect()}
+        for kind in retrained:
+            new, old = found[f"retrained_{kind}"], found[f"first_{kind}"]
+            figures.append((this["year"], kind, seen, new["rows"], new["accuracy"], new["f1"], old["accuracy"], old["f1"]))
+    return spark.createDataFrame(figures, YEARLY_FIGURES)
+
+
+def retrain_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether retraining each year would have predicted new wines better than
+    keeping the first model. A row's year is the UTC year of its receipt."""
+    complete = with_label(drop_incomplete(wine_samples(spark, data_dir), FILE_COLUMNS))
+    return replay_years(spark, complete.select(F.year(utc_date(spark, F.col("received_at"))).alias("year"), LABEL, *MEASUREMENTS))

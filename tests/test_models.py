@@ -120,3 +120,22 @@ def test_catalog_is_fitted_in_batches(spark, tiny, scratch, monkeypatch):
     rows = training.train_from_catalog(spark, tiny, scratch).collect()
     assert sorted(r["model_id"] for r in rows) == sorted(r["model_id"] for r in catalog.collect())
     assert all(0 <= r["accuracy"] <= 1 for r in rows)
+
+
+def test_replayed_years_equal_fits_on_earlier_rows(spark, tiny):
+    """Three made-up years: each is predicted from the rows before it."""
+    from pyspark.sql import functions as F
+
+    from tabgrade.plans.training import fit_models, replay_years, training_rows, validation_metrics
+
+    rows = (training_rows(spark.read.parquet(f"{tiny}/wine_samples.parquet"), "train")
+            .withColumn("year", (F.lit(2001) + F.col("sample_id") % 3).cast("int")).drop("sample_id"))
+    got = {(r["year"], r["model"]): r for r in replay_years(spark, rows).collect()}
+    sizes = {r["year"]: r["count"] for r in rows.groupBy("year").count().collect()}
+    assert {y for y, _ in got} == {2002, 2003} and len(got) == 6
+    for (year, _), r in got.items():
+        assert r["rows"] == sizes[year] and r["train_rows"] == sum(n for y, n in sizes.items() if y < year)
+        assert year != 2002 or (r["accuracy"], r["f1"]) == (r["first_accuracy"], r["first_f1"])
+    tree = fit_models(rows.where("year < 2003").drop("year"), kinds=["decision_tree"])
+    want = validation_metrics(tree, rows.where("year = 2003")).first()
+    assert abs(got[2003, "decision_tree"]["accuracy"] - want["accuracy"]) < 1e-9

@@ -8,9 +8,9 @@ import math
 import duckdb
 import pytest
 
-from tabgrade.plans import lab, monitoring, scoring
+from tabgrade.plans import lab, monitoring, scoring, uploads
 
-TABLES = ["wine_samples", "model_scores", "pending_samples"]
+TABLES = ["wine_samples", "model_scores", "pending_samples", "csv_uploads"]
 
 CASES = {
     "drop_incomplete_rows": (lab.drop_incomplete_rows, lab.DROP_INCOMPLETE_ROWS_SQL),
@@ -40,6 +40,9 @@ CASES = {
     "confusion_matrix": (monitoring.confusion_matrix, monitoring.CONFUSION_MATRIX_SQL),
     "per_class_metrics": (monitoring.per_class_metrics_by_model, monitoring.PER_CLASS_METRICS_SQL),
     "probability_export": (monitoring.probability_export, monitoring.PROBABILITY_EXPORT_SQL),
+    "compare_models_on_shared_samples": (monitoring.compare_models_on_shared_samples,
+                                         monitoring.COMPARE_MODELS_ON_SHARED_SAMPLES_SQL),
+    "link_copied_uploads": (uploads.link_copied_uploads, uploads.LINK_COPIED_UPLOADS_SQL),
 }
 
 

@@ -35,3 +35,29 @@ def test_latest_scores_do_not_depend_on_the_order_of_batches(spark, scratch):
             merge_scores(spark, batch, f"{scratch}/{name}")
         rows = spark.read.parquet(f"{scratch}/{name}").select(*MERGE_KEY, "score_id", "prediction").collect()
         assert sorted(map(tuple, rows)) == [("a", 1, 10, 1, 5.0), ("a", 1, 11, 4, 7.0), ("b", 1, 10, 5, 5.0)]
+
+
+def test_effects_equal_scoring_with_one_measurement_at_its_mean(spark, tiny):
+    """Made-up requests, one of them at the training means: the effect is what
+    scoring the changed request with the model itself gives."""
+    from pyspark.sql import functions as F
+
+    from tabgrade.operators.models import LOGISTIC_REGRESSION
+    from tabgrade.plans.scoring import measurement_effects
+    from tabgrade.plans.training import fit_models, training_rows
+
+    train = training_rows(spark.read.parquet(f"{tiny}/wine_samples.parquet"), "train", keep=())
+    model = fit_models(train, kinds=[LOGISTIC_REGRESSION])[LOGISTIC_REGRESSION]
+    means = train.agg(*[F.avg(m).alias(m) for m in MEASUREMENTS]).first().asDict()
+    other = {m: v * (1.2 if i % 2 else 0.9) for i, (m, v) in enumerate(means.items())}
+    request = lambda key, values: (key, *[values[m] for m in MEASUREMENTS])
+    schema = "request_id bigint, " + ", ".join(f"{m} double" for m in MEASUREMENTS)
+    got = measurement_effects(model, spark.createDataFrame([request(1, means), request(2, other)], schema), means).collect()
+    assert len(got) == 22 and all(r["effect"] == 0 for r in got if r["request_id"] == 1)
+    changed = [request(i, other | {m: means[m]}) for i, m in enumerate(MEASUREMENTS)] + [request(99, other)]
+    want = {r["request_id"]: r["probability"] for r in model.transform(spark.createDataFrame(changed, schema)).collect()}
+    for r in got:
+        if r["request_id"] == 2:
+            grade = int(r["prediction"])
+            assert abs(r["probability"] - want[99][grade]) < 1e-9
+            assert abs(r["effect"] - (want[99][grade] - want[MEASUREMENTS.index(r["measurement"])][grade])) < 1e-9
