@@ -449,7 +449,8 @@ def replay_years(spark: SparkSession, rows: DataFrame) -> DataFrame:
         models = {f"retrained_{k}": m for k, m in retrained.items()} | {f"first_{k}": m for k, m in first.items()}
         found = {r["model"]: r for r in validation_metrics(models, rows.where(F.col("year") == this["year"])).collect()}
         for kind in retrained:
-            new, old = found[f"retrained_{kind}"], found[f"first_{kind}"]
+            new = found[f"retrained_{kind}"]
+            old = new if retrained is first else found[f"first_{kind}"]
             figures.append((this["year"], kind, seen, new["rows"], new["accuracy"], new["f1"], old["accuracy"], old["f1"]))
     return spark.createDataFrame(figures, YEARLY_FIGURES)
 
