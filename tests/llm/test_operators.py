@@ -126,6 +126,19 @@ def test_site_lines(spark):
     assert Counter((r.source, r.text, r.lines_dropped) for r in got.collect()) == Counter(want)
 
 
+def test_near_copies_keep_their_lines(spark):
+    """One article stored ten times with a few words changed, among other pages."""
+    rng = random.Random(4)
+    prose = lambda n: " ".join(rng.choice(WORDS) for _ in range(n))
+    article = [prose(40) for _ in range(6)]
+    rows = [(i, "a", "\n".join([*article[:i % 6], f"{article[i % 6]} change {i}", *article[i % 6 + 1:]])) for i in range(10)]
+    rows += [(i, "a", f"{prose(60)}\nfooter") for i in range(10, 50)]
+    pages = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    want = {(i, text.removesuffix("footer").rstrip("\n"), int(i >= 10)) for i, _, text in rows}
+    assert {(r.doc_id, r.text, r.lines_dropped) for r in drop_boilerplate_lines(pages).collect()} == want
+    assert {(r.text, r.lines_dropped) for r in drop_boilerplate_lines(pages.drop("doc_id")).collect()} == {w[1:] for w in want}
+
+
 def test_threads_of_a_tree(spark):
     rows = [(1, 1, None, "user", "q", 0.0), (1, 2, 1, "assistant", "poor", 0.1), (1, 3, 1, "assistant", "good <|im_end|>", 0.9),
             (1, 4, 3, "user", "thanks", 0.8), (2, 5, None, None, None, None), (3, 6, 7, "user", "lost", 1.0)]
