@@ -31,9 +31,11 @@ def _page_groups(pages: DataFrame) -> DataFrame:
             .select("source", F.coalesce("component_id", "page", "text_hash").alias("group"), "keys"))
 
 
-def boilerplate_lines(pages: DataFrame, ratio: float = 0.1, least_pages: int = 5) -> DataFrame:
+def boilerplate_lines(pages: DataFrame, ratio: float = 0.01, least_pages: int = 5) -> DataFrame:
     """Per site, the keys of lines on at least ``ratio`` of its pages and on at
-    least ``least_pages``: ``source, keys``.
+    least ``least_pages``: ``source, keys``. The ratio is low because menus and
+    footers often belong to one section of a site, and a site may have dozens of
+    sections; a line written for one page doesn't come back on every hundredth.
 
     Near duplicates count as one page, so an article stored many times, with or
     without small changes, doesn't make its own lines boilerplate. This also holds
@@ -51,7 +53,7 @@ def boilerplate_lines(pages: DataFrame, ratio: float = 0.1, least_pages: int = 5
             .groupBy("source").agg(F.collect_set("key").alias("keys")))
 
 
-def drop_boilerplate_lines(pages: DataFrame, ratio: float = 0.1, least_pages: int = 5) -> DataFrame:
+def drop_boilerplate_lines(pages: DataFrame, ratio: float = 0.01, least_pages: int = 5) -> DataFrame:
     """``pages`` (``text``, ``source``, mostly ``doc_id``, any other columns) without
     their sites' boilerplate lines, and with ``lines_dropped``. Rows stay, even if no line is
     left. Lines are compared without the blanks around them; blank lines stay. A

@@ -126,6 +126,14 @@ def test_site_lines(spark):
     assert Counter((r.source, r.text, r.lines_dropped) for r in got.collect()) == Counter(want)
 
 
+def test_lines_of_a_section(spark):
+    """A footer on 3 % of a site's pages goes; a line on four pages stays."""
+    rows = [(i, "a", f"{WORDS[i % 60]} own line {i}" + "\nsection footer" * (i % 33 == 0) + "\nrare" * (i % 100 == 1)) for i in range(400)]
+    got = drop_boilerplate_lines(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert {(r.doc_id, r.text, r.lines_dropped) for r in got.collect()} == {
+        (i, text.removesuffix("\nsection footer"), int(i % 33 == 0)) for i, _, text in rows}
+
+
 def test_near_copies_keep_their_lines(spark):
     """One article stored ten times with a few words changed, among other pages."""
     rng = random.Random(4)
