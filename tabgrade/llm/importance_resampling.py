@@ -20,7 +20,10 @@ from .byte_ngrams import ngram_buckets, text_bytes
 from .components import cut_lineage
 from .word_hashes import slices
 
-NGRAM, BITS, PASSAGE = 4, 16, 100
+# N-grams of four bytes are too short to tell an abusive word from its harmless
+# parts, and in a long passage one such word is lost among the others' noise.
+NGRAM, BITS, PASSAGE = 6, 20, 20
+PRIOR_COUNT = 3
 LABELLED_ROWS = 50_000
 _BINS_PER_UNIT, _LARGEST_KEY = 1000, 100
 
@@ -37,8 +40,8 @@ def labelled_sample(labels: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
 
 def log_ratios(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
     """Per bucket, the logarithm of its count in good texts over the count that its
-    share of all texts lets expect. One more on both sides keeps rare n-grams from
-    deciding. Only the 2**BITS summed counts reach the driver."""
+    share of all texts lets expect. ``PRIOR_COUNT`` more on both sides keeps rare
+    n-grams from deciding. Only the 2**BITS summed counts reach the driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, 1 << BITS), np.int64)
         for batch in slices(batches):
@@ -53,13 +56,13 @@ def log_ratios(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
 
     counted = (docs.select("doc_id", "text").join(F.broadcast(labelled), "doc_id", "left").select("text", "good")
                .mapInArrow(count, "bucket long, everywhere long, good long")
-               .groupBy("bucket").agg(F.sum("everywhere"), F.sum("good")).collect())
+               .groupBy("bucket").agg(F.sum("everywhere").alias("everywhere"), F.sum("good").alias("good")).toArrow())
     everywhere, good = np.zeros(1 << BITS), np.zeros(1 << BITS)
-    for bucket, a, b in counted:
-        everywhere[bucket], good[bucket] = a, b
+    buckets = counted["bucket"].to_numpy()
+    everywhere[buckets], good[buckets] = counted["everywhere"].to_numpy(), counted["good"].to_numpy()
     if not good.sum():
         return np.zeros(1 << BITS)
-    return np.log((good + 1) / (everywhere * good.sum() / everywhere.sum() + 1))
+    return np.log((good + PRIOR_COUNT) / (everywhere * good.sum() / everywhere.sum() + PRIOR_COUNT))
 
 
 def _weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
