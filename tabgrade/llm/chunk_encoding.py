@@ -109,7 +109,7 @@ class ChunkEncoder:
         return [b"".join(chunks[a:b]) for a, b in zip(bounds, bounds[1:])]
 
     def _chunk_ids(self, words: Words, data: bytes, firsts, ends, apart, which, distinct, raw) -> list[bytes]:
-        keys = words.stretch(firsts, ends).tolist()
+        keys = words.stretches(firsts).tolist()
         found = [self.chunks.get(k) for k in keys]
         new = np.array([i for i, ids in enumerate(found) if ids is None], dtype=int)
         if not len(new):

@@ -1,11 +1,12 @@
-"""Polynomial (Rabin-Karp) hashes of words and of runs of words, for whole
-Arrow columns at once.
+"""Hashes of words and of runs of words, for whole Arrow columns at once.
 
 A word is a longest run of bytes other than blank, tab, line feed, vertical
-tab, form feed and carriage return. All sums are taken modulo 2**64, in which
-an odd base has an inverse, so the hash of any stretch of a text is a
-difference of two prefix sums. Work is done in slices of bounded size; only a
-single text longer than a slice makes a larger one.
+tab, form feed and carriage return. Words and other stretches that don't overlap
+have any length: each symbol is multiplied by a random-looking weight of its
+place, so no pattern of symbols cancels out. Overlapping runs of a fixed, small
+number of words have polynomial (Rabin-Karp) hashes modulo 2**64, in which an odd
+base has an inverse, so each is a difference of two prefix sums. Work is done in
+slices of bounded size; only a single text longer than a slice makes a larger one.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
-_BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xC2B2AE3D27D4EB4F
 
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
 _AS_WRITTEN = np.arange(1, 257, dtype=np.uint64)
+_AS_WRITTEN[_BLANK] = 0
 _LOWER_ASCII = _AS_WRITTEN.copy()
 _LOWER_ASCII[65:91] += np.uint64(32)
 
@@ -49,10 +50,25 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def _stretch_hashes(values: np.ndarray, base: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * _powers_of(base, len(values)), out=sums[1:])
-    return mix((sums[stops] - sums[starts]) * _powers_of(pow(base, -1, 1 << 64), len(values) + 1)[starts])
+_weights = np.zeros(0, dtype=np.uint64)
+
+
+def _weights_of_places(n: int) -> np.ndarray:
+    """A weight for each of the first n places of a stretch, kept for later calls."""
+    global _weights
+    if len(_weights) < n:
+        _weights = mix(np.arange(1, max(2 * n, 1024) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return _weights
+
+
+def _stretch_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of the values from each start up to the next one or the end. Zeros at
+    the end of a stretch don't count."""
+    if not len(starts):
+        return np.zeros(0, dtype=np.uint64)
+    lengths = np.diff(np.append(starts, len(values)))
+    places = np.arange(starts[0], len(values)) - np.repeat(starts, lengths)
+    return mix(np.add.reduceat(values[starts[0]:] * _weights_of_places(int(lengths.max()))[places], starts - starts[0]))
 
 
 @dataclass
@@ -67,9 +83,9 @@ class Words:
     bounds: np.ndarray
     data: np.ndarray
 
-    def stretch(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hash of the words from each first up to, without, each end."""
-        return _stretch_hashes(self.hashes, _WORD_BASE, firsts, ends)
+    def stretches(self, firsts: np.ndarray) -> np.ndarray:
+        """Hash of the words from each first up to the next one or the end."""
+        return _stretch_hashes(self.hashes, firsts)
 
     def run_hashes(self, size: int) -> np.ndarray:
         """Hash of the ``size`` words from each word on; runs that leave their
@@ -77,8 +93,9 @@ class Words:
         n = len(self.hashes) - size + 1
         if n <= 0:
             return np.zeros(0, dtype=np.uint64)
-        at = np.arange(n)
-        return self.stretch(at, at + size)
+        sums = np.zeros(len(self.hashes) + 1, dtype=np.uint64)
+        np.cumsum(self.hashes * _powers_of(_WORD_BASE, len(self.hashes)), out=sums[1:])
+        return mix((sums[size:] - sums[:-size]) * _powers_of(pow(_WORD_BASE, -1, 1 << 64), n))
 
     def whole_runs(self, size: int) -> np.ndarray:
         """Whether the ``size`` words from each word on are all of one text."""
@@ -102,7 +119,7 @@ def hash_words(column: pa.Array, lower_ascii: bool = False) -> Words:
     heads, tails = offsets[:-1][filled], offsets[1:][filled] - 1
     first[heads], last[tails] = solid[heads], solid[tails]
     starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
-    hashes = _stretch_hashes((_LOWER_ASCII if lower_ascii else _AS_WRITTEN)[data], _BYTE_BASE, starts, stops)
+    hashes = _stretch_hashes((_LOWER_ASCII if lower_ascii else _AS_WRITTEN)[data], starts)
     bounds = np.searchsorted(starts, offsets)
     return Words(hashes, starts, stops, np.repeat(np.arange(n), np.diff(bounds)), bounds, data)
 

@@ -77,6 +77,27 @@ def test_near_duplicates(docs, monkeypatch, block):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def thue_morse(a, b, n=1024):
+    """A pattern and its mirror, which many polynomial hashes take for equal."""
+    return [b if bin(i).count("1") % 2 else a for i in range(n)]
+
+
+def test_patterned_words_and_texts_stay_apart(spark):
+    """Made-up texts of the same length that differ by a regular exchange of two
+    letters or words."""
+    table = lambda *texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    long_words = ["".join(thue_morse("a", "b")), "".join(thue_morse("b", "a"))]
+    rest = " ".join(WORDS[:34])
+    assert [r.n_removed for r in remove_repeated_passages(table(*(f"{w} {rest}" for w in long_words))).collect()] == [0, 0]
+    assert sorted(r.component_id for r in near_duplicates(table(*long_words), shingle_words=2).collect()) == [0, 1]
+    from tokenizers import Tokenizer
+
+    vocabulary = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    mirrored = [" ".join(thue_morse("the", "of")), " ".join(thue_morse("of", "the"))]
+    got = {r.doc_id: r.ids for r in encode_and_decode(table(*mirrored).coalesce(1), vocabulary).collect()}
+    assert [got[i] for i in (0, 1)] == [Tokenizer.from_str(vocabulary).encode(t, add_special_tokens=False).ids for t in mirrored]
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(1, 30)] + [(50, 40), (50, 60), (7, 7), (None, 3), (50, 40)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
