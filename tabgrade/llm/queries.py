@@ -14,6 +14,7 @@ from .chunk_encoding import encode_and_decode, read_tokenizer
 from .importance_resampling import resample_by_quality
 from .language_mixture import held_out, identify_languages
 from .latent_retrieval import find_benchmark_passages
+from .merge_queries import encode_bytes, read_ranks
 from .near_duplicates import near_duplicates
 from .repeated_passages import remove_repeated_passages
 from .site_lines import drop_boilerplate_lines
@@ -22,6 +23,7 @@ from .virtual_slots import shard_rows
 
 SHARDS = 40
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def sha256(text: Column) -> Column:
@@ -90,3 +92,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     of each group is kept."""
     return (near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def document_byte_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Counts of byte-level tokens of all documents, and digests of their ids and
+    of the bytes decoded from them. ``tokenizers`` is as in ``document_tokens``."""
+    ranks = read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], BYTE_RANKS))
+    return (encode_bytes(read_table(spark, data_dir, "documents"), ranks)
+            .select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))

@@ -124,15 +124,15 @@ def hash_words(column: pa.Array, lower_ascii: bool = False) -> Words:
     return Words(hashes, starts, stops, np.repeat(np.arange(n), np.diff(bounds)), bounds, data)
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of rows of at most SLICE_BYTES of text, or one
+def slices(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows of at most ``size`` bytes of text, or one
     row where a single text is longer."""
     for batch in batches:
         column = batch.column(text).cast(pa.large_binary())
         ends = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
         at = 0
         while at < len(column):
-            to = max(at + 1, int(np.searchsorted(ends, ends[at] + SLICE_BYTES, side="right")) - 1)
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] + size, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
 

@@ -15,6 +15,7 @@ from tabgrade.llm.components import connected_components
 from tabgrade.llm.importance_resampling import resample_by_quality
 from tabgrade.llm.language_mixture import identify_languages
 from tabgrade.llm.latent_retrieval import common_subsequence, find_benchmark_passages
+from tabgrade.llm.merge_queries import SPLIT_PATTERN, MergeQueries, encode_bytes, read_ranks
 from tabgrade.llm.near_duplicates import near_duplicates
 from tabgrade.llm.repeated_passages import remove_repeated_passages
 from tabgrade.llm.reply_trees import escape, format_threads, read_turns, unescape
@@ -120,6 +121,25 @@ def test_encoding_equals_the_tokenizer(docs):
     assert ChunkEncoder(vocabulary).encode(__import__("pyarrow").array([], "string")) == []
 
 
+def test_byte_encoding_equals_tiktoken(docs):
+    """Made-up texts: long words, which take many merges, and odd white space."""
+    import tiktoken
+
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=MergeQueries(ranks).ranks, special_tokens={})
+    rng = random.Random(3)
+    odd = ["a" * 5000, "".join(rng.choice("etaoin") for _ in range(400)), "<|endoftext|> it's 12½ \x1c", "日本語のテキスト" * 9, " \n ", "x  "]
+    odd += ["".join(rng.choice("ab' \n\t1.é ") for _ in range(30)) for _ in range(300)]
+    table = docs.select("doc_id", "text", "kept").union(docs.sparkSession.createDataFrame([(i, t, "") for i, t in enumerate(odd, 100)], "doc_id long, text string, kept string"))
+    given = {r.doc_id: r.text or "" for r in table.collect()}
+    rows = encode_bytes(table, ranks).collect()
+    assert len(rows) == len(docs.collect()) + len(odd)
+    for r in rows:
+        ids = plain.encode_ordinary(given[r.doc_id])
+        assert r.n_tokens == len(ids) and np.frombuffer(r.ids, "<u4").tolist() == ids and r.decoded.decode() == given[r.doc_id]
+    assert encode_bytes(docs.limit(0), ranks).count() == 0
+
+
 def test_shards_are_even_and_growing_moves_little(spark, scratch):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.expr("repeat('ä', int(id % 97))").alias("text"), F.lit(1).alias("shard"))
     first = {r.doc_id: r for r in shard_rows(docs, 8, f"{scratch}/map").collect()}
