@@ -35,23 +35,26 @@ _BLANK_WITHIN_PIECE = re.compile(r"\s (?:\s|\Z)")
 _MERGES = """
 CREATE TABLE merges AS
 WITH made AS (SELECT l.id AS first, r.id AS second, t.id AS made
-              FROM (SELECT id, bytes, unnest(range(2, length(bytes), 2)) AS cut FROM tokens) t
+              FROM (SELECT id, bytes, unnest(range(1, length(bytes))) AS cut FROM tokens) t
               JOIN tokens l ON l.bytes = substr(t.bytes, 1, cut) JOIN tokens r ON r.bytes = substr(t.bytes, cut + 1))
 SELECT *, made NOT IN (SELECT unnest([first, second]) FROM made WHERE made < greatest(first, second)) AS settled FROM made
 """
 
 # One contraction in each piece per step. The least pair and its place are one number.
+# Each token row carries the token that follows it.
 _CONTRACT = f"""
-WITH RECURSIVE parts(piece, place, token, step) AS (
-    SELECT piece, place, token, 0 FROM waiting
+WITH RECURSIVE parts(piece, place, token, following, step) AS (
+    SELECT piece, place, token, following, 0 FROM waiting
     UNION ALL (
     WITH least AS (
-        SELECT a.piece, min(made::BIGINT << 32 | a.place) AS pair
-        FROM parts a JOIN parts b ON a.piece = b.piece AND b.place = a.place + 1
-        JOIN merges ON first = a.token AND second = b.token GROUP BY a.piece)
-    SELECT piece, (place - (place > pair & 4294967295)::INT)::INT,
-           (CASE WHEN place = pair & 4294967295 THEN pair >> 32 ELSE token END)::INT, step + 1
-    FROM parts JOIN least USING (piece) WHERE place <> (pair & 4294967295) + 1 AND step < {STEPS}))
+        SELECT piece, min(made::BIGINT << 32 | place) AS pair
+        FROM parts JOIN merges ON first = token AND second = following GROUP BY piece),
+    chosen AS (
+        SELECT l.piece, (pair & 4294967295)::INT AS spot, (pair >> 32)::INT AS made, following AS after
+        FROM least l JOIN parts p ON p.piece = l.piece AND p.place = (pair & 4294967295)::INT + 1)
+    SELECT piece, place - (place > spot)::INT, CASE WHEN place = spot THEN made ELSE token END,
+           CASE place WHEN spot THEN after WHEN spot - 1 THEN made ELSE following END, step + 1
+    FROM parts JOIN chosen USING (piece) WHERE place <> spot + 1 AND step < {STEPS}))
 """
 
 # For pieces with more merges than that: as long as a merge can't lead to one of
@@ -80,7 +83,7 @@ SELECT piece, place, token, step FROM parts JOIN (SELECT piece, max(step) AS ste
 """
 
 _DECODE = """
-SELECT text, from_hex(string_agg(bytes, '' ORDER BY place)) AS decoded FROM ids JOIN tokens USING (id) GROUP BY text
+SELECT text, array_to_string(list(bytes ORDER BY place), '') AS decoded FROM ids JOIN tokens USING (id) GROUP BY text
 """
 
 
@@ -98,10 +101,10 @@ class MergeQueries:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
         self.pattern = regex.compile(pattern)
         self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        self.stretches: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-        vocabulary = pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "bytes": [t.hex().upper() for t in self.ranks]})
+        # SQL joins text, not bytes: each byte is the character of that number.
+        vocabulary = pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "bytes": [t.decode("latin-1") for t in self.ranks]})
         self.db.register("vocabulary", vocabulary)
         self.db.execute("CREATE TABLE tokens AS FROM vocabulary")
         self.db.execute(_MERGES)
@@ -119,7 +122,10 @@ class MergeQueries:
         sizes = np.array([len(p) for p in pieces])
         piece = np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
         place = (np.arange(len(piece)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)
-        waiting = pa.table({"piece": piece, "place": place, "token": self.of_byte[np.frombuffer(b"".join(pieces), np.uint8)]})
+        token = self.of_byte[np.frombuffer(b"".join(pieces), np.uint8)]
+        following = np.append(token[1:], -1)
+        following[np.cumsum(sizes) - 1] = -1
+        waiting = pa.table({"piece": piece, "place": place, "token": token, "following": following.astype(np.int32)})
         done, query = [], _CONTRACT
         while waiting.num_rows:
             state = self._with("waiting", waiting, query + _LAST_STATE)
@@ -140,35 +146,35 @@ class MergeQueries:
         first, *rest = text.split(" ")
         return [first, *[" " + part for part in rest]]
 
-    def _piece_ids(self, pieces: list[str]) -> bytes:
-        return b"".join([self.pieces[p] for p in pieces])
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text. Stretches and pieces met before are not encoded anew."""
-        if len(self.stretches) > REMEMBERED:  # what is common soon comes back
-            self.stretches, self.pieces = {}, {}
+        if len(self.known) > REMEMBERED:  # what is common soon comes back
+            self.known = {}
         cut = [self._cut(text) for text in texts]
-        new = {stretch: self.pattern.findall(stretch) for stretch in set().union(*cut).difference(self.stretches)}
+        new = set().union(*cut).difference(self.known)
+        # A run of letters with no more than a blank before it is one piece.
+        split = {stretch: self.pattern.findall(stretch) for stretch in new if not stretch.removeprefix(" ").isalpha()}
+        pieces = new.difference(split).union(*split.values()).difference(self.known)
         unknown = []
-        for piece in set().union(*new.values()).difference(self.pieces):
+        for piece in pieces:
             token = self.ranks.get(piece.encode())
             if token is None:
                 unknown.append(piece)
             else:
-                self.pieces[piece] = token.to_bytes(4, "little")
+                self.known[piece] = token.to_bytes(4, "little")
         if unknown:
-            self.pieces.update(zip(unknown, self._merged([piece.encode() for piece in unknown])))
-        self.stretches.update((stretch, self._piece_ids(pieces)) for stretch, pieces in new.items())
-        return [b"".join([self.stretches[stretch] for stretch in stretches]) for stretches in cut]
+            self.known.update(zip(unknown, self._merged([piece.encode() for piece in unknown])))
+        self.known.update([(stretch, b"".join([self.known[p] for p in parts])) for stretch, parts in split.items()])
+        return [b"".join([self.known[stretch] for stretch in stretches]) for stretches in cut]
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that the ids of each text stand for."""
         ids = np.frombuffer(b"".join(encoded), "<u4").astype(np.int32)
         text = np.repeat(np.arange(len(encoded), dtype=np.int32), [len(e) // 4 for e in encoded])
-        rows = self._with("ids", pa.table({"text": text, "place": np.arange(len(ids), dtype=np.int64), "id": ids}), _DECODE)
+        rows = self._with("ids", pa.table({"text": text, "place": np.arange(len(ids), dtype=np.int32), "id": ids}), _DECODE)
         decoded = [b""] * len(encoded)
         for at, value in zip(rows["text"].to_pylist(), rows["decoded"].to_pylist()):
-            decoded[at] = value
+            decoded[at] = value.encode("latin-1")
         return decoded
 
 
