@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from ..workspace import job_dir
 from .chunk_encoding import encode_and_decode, read_tokenizer
+from .filter_audit import audit_filters
 from .importance_resampling import resample_by_quality
 from .language_mixture import held_out, identify_languages
 from .latent_retrieval import find_benchmark_passages
@@ -100,3 +101,8 @@ def document_byte_tokens(spark: SparkSession, data_dir: str, tokenizers: str | N
     ranks = read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], BYTE_RANKS))
     return (encode_bytes(read_table(spark, data_dir, "documents"), ranks)
             .select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes from each source, in every order."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

@@ -2,9 +2,12 @@
 the tests: nulls, blanks, copies, repeated rows, one very long text, empty tables
 and columns whose names clash with the operators' own."""
 
+import heapq
 import os
 import random
+import re
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -12,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tabgrade.llm.chunk_encoding import ChunkEncoder, encode_and_decode, read_tokenizer
 from tabgrade.llm.components import connected_components
+from tabgrade.llm.conversation_repair import repair_conversations
+from tabgrade.llm.filter_audit import audit_filters
 from tabgrade.llm.importance_resampling import resample_by_quality
 from tabgrade.llm.language_mixture import identify_languages
 from tabgrade.llm.latent_retrieval import common_subsequence, find_benchmark_passages
@@ -140,6 +145,45 @@ def test_byte_encoding_equals_tiktoken(docs):
     assert encode_bytes(docs.limit(0), ranks).count() == 0
 
 
+def fails(text, earlier):
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    return {"A": len(words) < 50, "B": 100 * len(set(words)) < 65 * len(words), "C": 100 * len(re.findall("[A-Z]", text)) > 5 * len(text),
+            "D": bool(re.search(r"[#$%&*|]", text)), "E": text in earlier}
+
+
+def test_filter_audit_equals_applying_the_filters(spark):
+    """Made-up texts, good and bad in many ways, against filtering them in every order."""
+    rng = random.Random(8)
+    kinds = [" ".join(rng.choice(WORDS) for _ in range(n)) for n in (10, 55, 60, 70)] + ["SHOUT " * 3, "a|b", "", None, "ab " * 60, "\x0b \n"]
+    more = lambda: rng.choice(["", "", " AB CD EFG HI", " 5 %", " \xa0é😀"])
+    rows = [(i, (rng.choice(kinds) or "") + more() if i % 3 else rng.choice(kinds), rng.choice(["s1", "s1", "s2", None, ""]), 1) for i in range(300)]
+    labels = [(i, rng.choice([0, 1, None]), rng.choice([0, 1])) for i in range(0, 320, 2)] + [(2, 1, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, failed int")
+    labels_table = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    good, toxic = {i for i, q, _ in labels if q == 1}, {i for i, _, t in labels if t == 1}
+    failed, seen = {}, set()
+    for i, text, _, _ in rows:
+        failed[i] = fails(text or "", seen)
+        seen.add(text or "")
+    got = {(r.part, r.filter_order, r.step): r for r in audit_filters(docs, labels_table).collect()}
+    assert len(got) == 3 * 600
+    for part in ("", "s1", "s2"):
+        ids, removals = [i for i, _, source, _ in rows if (source or "") == part], Counter()
+        for order in permutations("ABCDE"):
+            left = set(ids)
+            for step, name in enumerate(order, 1):
+                gone = {i for i in left if failed[i][name]}
+                fail = {i for i in ids if failed[i][name]}
+                left -= gone
+                removals[name] += len(gone)
+                r = got[part, "".join(order), step]
+                assert (r.kept, r.removed, r.redundant) == (len(left), len(gone), len(fail - gone))
+                assert r.unique_fails == sum(sum(failed[i].values()) == 1 for i in fail)
+                assert (r.good_lost, r.toxic_lost) == (len(gone & good), len(gone & toxic))
+        assert all(r.shapley == removals[order[step - 1]] for (p, order, step), r in got.items() if p == part)
+    assert audit_filters(docs.limit(0), labels_table).count() == 0
+
+
 def test_shards_are_even_and_growing_moves_little(spark, scratch):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.expr("repeat('ä', int(id % 97))").alias("text"), F.lit(1).alias("shard"))
     first = {r.doc_id: r for r in shard_rows(docs, 8, f"{scratch}/map").collect()}
@@ -201,6 +245,70 @@ def test_threads_of_a_tree(spark):
         assert unescape(escape(text)) == text and "<|" not in escape(text)
 
 
+def cheapest(turns):
+    """Least cost and audit of (speaker, fault) turns, by trying all edits in order of cost."""
+    goes_to = {("s", 0): 1, ("u", 0): 2, ("u", 1): 2, ("u", 3): 2, ("a", 2): 3}
+    waiting, seen = [(0, "", 0, 0)], set()
+    while waiting:
+        cost, audit, at, state = heapq.heappop(waiting)
+        if at == len(turns) and state in (0, 3):
+            return cost, audit
+        if (at, state) in seen:
+            continue
+        seen.add((at, state))
+        named = 3 if state == 2 else 2
+        ways = [(3, "I", at, named)]
+        if at < len(turns):
+            speaker, fault = turns[at]
+            ways.append((4, "D", at + 1, state))
+            if fault not in ("blank", "duplicate"):
+                more = 3 if fault else 0
+                ways.append((3 + more, "R", at + 1, named))
+                if (speaker, state) in goes_to:
+                    ways.append((more, "K", at + 1, goes_to[speaker, state]))
+        for more, edit, *to in ways:
+            heapq.heappush(waiting, (cost + more, audit + edit, *to))
+
+
+def first_faults(turns):
+    seen = set()
+    for role, text in turns:
+        words = re.findall(r"[^\x20\x09-\x0D]", text)
+        yield "blank" if not words else "duplicate" if (role, text) in seen else "truncated" if words[-1] not in ".!?" else ""
+        seen.add((role, text))
+
+
+def test_repair_is_the_cheapest_and_first_by_alphabet(spark, monkeypatch):
+    """Made-up conversations with all faults, one much longer than a block, against
+    trying all edits."""
+    monkeypatch.setattr("tabgrade.llm.conversation_repair.BLOCK", 7)
+    rng = random.Random(6)
+    turn = lambda: (rng.choice(["system", "user", "user", "assistant", "assistant", "tool", "", None]),
+                    rng.choice(["Yes.", "No!", "a b?", "well", "cut of", " \n", "", None]) if rng.random() < 0.5 else f"Made up {rng.random()}.")
+    talks = {i: [turn() for _ in range(200 if i == 5 else i % 9 + 1)] for i in range(120)}
+    rows = [(i, None if at == 0 and i % 4 == 0 else 2 * at + (at > 3), role, text, "x") for i, talk in talks.items() for at, (role, text) in enumerate(talk)]
+    table = spark.createDataFrame([*rows, (None, 1, "user", "lost", "x")], "conv_id long, turn long, role string, text string, edit string")
+    report, edits = (part.collect() for part in repair_conversations(table))
+    assert sorted(r.conv_id for r in report) == list(talks)
+    repaired = {i: [] for i in talks}
+    for r in sorted(edits, key=lambda r: (r.conv_id, r.number)):
+        repaired[r.conv_id].append(r)
+    for r in report:
+        talk = [(role or "", text or "") for role, text in talks[r.conv_id]]
+        faults = list(first_faults(talk))
+        speakers = [role[:1] for role, _ in talk]
+        assert (r.cost, r.audit) == cheapest(list(zip(speakers, faults)))
+        assert (r.blank, r.duplicate, r.truncated) == tuple(faults.count(f) for f in ("blank", "duplicate", "truncated"))
+        assert r.illegal == sum(a + b not in ("su", "ua", "au") for a, b in zip(speakers, speakers[1:]))
+        turns = [t for i, t, *_ in rows if i == r.conv_id and t is not None]
+        assert r.gaps == (max(turns) - min(turns) + 1 - len(turns) if turns else 0)
+        left = [e for e in repaired[r.conv_id] if e.edit != "D"]
+        assert "".join(e.edit for e in repaired[r.conv_id]) == r.audit and re.fullmatch("(s?(ua)+)?", "".join(e.role[:1] for e in left))
+        kept = [text for text, e in zip((t for _, t in talk), (e for e in repaired[r.conv_id] if e.edit != "I")) if e.edit != "D"]
+        assert [e.text for e in left if e.edit != "I"] == kept and all(e.text == "" for e in left if e.edit == "I")
+    assert [part.count() for part in repair_conversations(table.limit(0))] == [0, 0]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(0)
     points = rng.standard_normal((3000, 8)) * rng.uniform(0.5, 2, (3000, 1))
