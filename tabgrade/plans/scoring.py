@@ -7,11 +7,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import utc_date
+from ..functions.columns import missing, utc_date
 from ..operators.cleaning import dedupe_by_key, drop_incomplete
 from ..operators.features import as_array
 from ..operators.models import LOGISTIC_REGRESSION, fitted_classifier, load_model, save_model
+from ..operators.moments import fill_gaps, mahalanobis, moments
 from ..operators.profiling import feature_profile
+from ..operators.running import numbered
 from ..schema import MEASUREMENTS
 from ..sources.tables import model_scores, pending_samples, read_if_there, wine_samples
 from ..workspace import job_dir
@@ -211,3 +213,34 @@ def explain_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     means = train.agg(*[F.avg(m).alias(m) for m in MEASUREMENTS]).first().asDict()
     complete, _ = split_requests(pending_samples(spark, data_dir))
     return measurement_effects(model, complete, means)
+
+
+def outliers(requests: DataFrame, train: DataFrame, percent: int = 1) -> DataFrame:
+    """``request_id, distance, unusual``: how far each request lies from the training
+    rows (Mahalanobis distance), and whether fewer than ``percent`` in a hundred of
+    those lie as far. The distance that decides is found by its number in the order of
+    all distances, which is spread over tasks."""
+    known = moments(train, MEASUREMENTS)
+    distance = mahalanobis(known)
+    last_usual = -(-known.n * percent // 100)
+    limit = numbered(train.select((-distance).alias("nearness")), "nearness").where(F.col("number") == last_usual - 1).first()["nearness"]
+    return requests.select("request_id", distance.alias("distance"), (-distance < F.lit(limit)).alias("unusual"))
+
+
+def unusual_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waiting requests whose measurements are unlike those of the training wines."""
+    complete, _ = split_requests(pending_samples(spark, data_dir))
+    return outliers(complete, training_rows(wine_samples(spark, data_dir), "train", keep=()))
+
+
+def score_incomplete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that lack measurements, scored with what the others suggest for the
+    gaps: ``request_id, measurement, value, prediction``, one row for each gap."""
+    train = training_rows(wine_samples(spark, data_dir), "train", keep=())
+    model = fit_models(train, kinds=[LOGISTIC_REGRESSION])[LOGISTIC_REGRESSION]
+    _, incomplete = split_requests(pending_samples(spark, data_dir))
+    gaps = F.array_compact(F.array(*[F.when(missing(incomplete, m), F.lit(m)) for m in MEASUREMENTS]))
+    filled = fill_gaps(incomplete.select("request_id", *MEASUREMENTS, gaps.alias("gaps")), moments(train, MEASUREMENTS))
+    value = F.create_map(*[part for m in MEASUREMENTS for part in (F.lit(m), F.col(m))])
+    return (model.transform(filled).withColumn("value", value).withColumn("measurement", F.explode("gaps"))
+            .select("request_id", "measurement", F.col("value")[F.col("measurement")].alias("value"), "prediction"))

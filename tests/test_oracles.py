@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from tabgrade.plans import lab, monitoring, scoring, uploads
+from tabgrade.plans import history, lab, monitoring, reliability, scoring, uploads
 
 TABLES = ["wine_samples", "model_scores", "pending_samples", "csv_uploads"]
 
@@ -42,6 +42,8 @@ CASES = {
     "probability_export": (monitoring.probability_export, monitoring.PROBABILITY_EXPORT_SQL),
     "compare_models_on_shared_samples": (monitoring.compare_models_on_shared_samples,
                                          monitoring.COMPARE_MODELS_ON_SHARED_SAMPLES_SQL),
+    "auc_by_grade": (reliability.auc_by_grade, reliability.AUC_BY_GRADE_SQL),
+    "producer_record_at_receipt": (history.producer_record_at_receipt, history.PRODUCER_RECORD_AT_RECEIPT_SQL),
     "link_copied_uploads": (uploads.link_copied_uploads, uploads.LINK_COPIED_UPLOADS_SQL),
 }
 
