@@ -3,8 +3,8 @@
 Each language is a model of hashed byte n-grams, counted over texts whose
 language is known. A word is as likely in a language as its n-grams are.
 Expectation-maximisation finds the share of each language in a text's words.
-Among the sets of its strongest languages, the text gets the one of highest
-likelihood less a penalty for each language.
+The text gets its strongest languages, one after the other, for as long as the
+likelihood less a penalty for each language rises.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from .byte_ngrams import ngram_buckets
 from .word_hashes import hash_words, slices
 
 NGRAM, BITS = 3, 15
-LARGEST_SET, STEPS = 3, 6
+STEPS = 6
 UNKNOWN = "und"
 
 
@@ -97,13 +97,19 @@ def _predict(texts: pa.Array, names: list[str], models: np.ndarray) -> tuple[lis
     shares, _ = _mixtures(likelihood, text, firsts, np.ones((len(filled), len(names))))
     order = np.argsort(-shares, axis=1, kind="stable")
     best, chosen = np.full(len(filled), -np.inf), np.zeros_like(shares)
-    for size in range(1, min(LARGEST_SET, len(names)) + 1):
-        allowed = np.zeros_like(shares)
-        np.put_along_axis(allowed, order[:, :size], 1, axis=1)
-        found, fit = _mixtures(np.maximum(likelihood, 1e-13), text, firsts, allowed)
-        fit = fit - size * np.log(sizes + 1)
-        better = fit > best
-        best[better], chosen[better] = fit[better], found[better]
+    rising = np.arange(len(filled))
+    for size in range(1, len(names) + 1):
+        allowed = np.zeros((len(rising), len(names)))
+        np.put_along_axis(allowed, order[rising, :size], 1, axis=1)
+        of_rising = np.isin(text, rising)
+        ends = np.cumsum(sizes[rising])
+        found, fit = _mixtures(np.maximum(likelihood[of_rising], 1e-13), np.repeat(np.arange(len(rising)), sizes[rising]), ends - sizes[rising], allowed)
+        fit = fit - size * np.log(sizes[rising] + 1)
+        better = fit > best[rising]
+        rising, found, fit = rising[better], found[better], fit[better]
+        best[rising], chosen[rising] = fit, found
+        if not len(rising):
+            break
     for row, share in zip(filled, chosen):
         if any(c.isalpha() for c in texts[int(row)].as_py()):
             labels[row], scores[row] = names[int(share.argmax())], min(1.0, float(share.max()))

@@ -20,7 +20,7 @@ from .near_duplicates import near_duplicates
 from .repeated_passages import remove_repeated_passages
 from .site_lines import drop_boilerplate_lines
 from .vector_lists import nearest_vectors
-from .virtual_slots import shard_rows
+from .virtual_slots import rebalance, shard_rows
 
 SHARDS = 40
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -42,8 +42,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     place in its shard."""
     # A map of its own for each run: what an earlier run stored must not move this one's rows.
     maps = f"{job_dir(spark, 'slot_maps', data_dir)}/{spark.sparkContext.applicationId}-{os.urandom(4).hex()}"
-    rows = shard_rows(read_table(spark, data_dir, "documents"), SHARDS, maps)
-    return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").cast("long").alias("slot"),
+    docs = read_table(spark, data_dir, "documents")
+    rebalance(docs, SHARDS, maps)
+    return shard_rows(docs, maps).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").cast("long").alias("slot"),
                        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 
 

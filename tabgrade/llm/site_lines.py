@@ -60,11 +60,11 @@ def drop_boilerplate_lines(pages: DataFrame, ratio: float = 0.01, least_pages: i
     null text stays null. Pages without a source count as one site."""
     found = cut_lineage(boilerplate_lines(pages, ratio, least_pages))
     small = (found.agg(F.sum(F.size("keys"))).first()[0] or 0) <= BROADCAST_LINES
-    found = found.select(F.col("source").alias("_site"), F.col("keys").alias("_keys"))
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("_keys", _line_key(line)) | (F.trim(line) == ""))
-    joined = pages.join(F.broadcast(found) if small else found, F.col("source").eqNullSafe(F.col("_site")), "left")
-    cleaned = F.when(F.col("_keys").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    others = [F.col(f"`{c}`") if c != "text" else cleaned.alias("text") for c in pages.columns if c != "lines_dropped"]
-    dropped = F.when(F.col("_keys").isNull() | F.col("text").isNull(), 0).otherwise(F.size(lines) - F.size(kept))
+    lines, keys = F.split("page.text", "\n"), F.col("site.keys")
+    kept = F.filter(lines, lambda line: ~F.array_contains(keys, _line_key(line)) | (F.trim(line) == ""))
+    site = (F.broadcast(found) if small else found).alias("site")
+    joined = pages.alias("page").join(site, F.col("page.source").eqNullSafe(F.col("site.source")), "left")
+    cleaned = F.when(keys.isNull(), F.col("page.text")).otherwise(F.array_join(kept, "\n"))
+    others = [F.col(f"page.`{c}`") if c != "text" else cleaned.alias("text") for c in pages.columns if c != "lines_dropped"]
+    dropped = F.when(keys.isNull() | F.col("page.text").isNull(), 0).otherwise(F.size(lines) - F.size(kept))
     return joined.select(*others, dropped.cast("long").alias("lines_dropped"))
