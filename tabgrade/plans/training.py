@@ -9,7 +9,9 @@ grouped by model, instead of one scan and one evaluator pass per model.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import islice
 
 from pyspark import StorageLevel
@@ -53,13 +55,27 @@ def fit_models(train: DataFrame, spec: TableSpec = WINE, kinds=DEFAULT_MODELS, w
     are persisted for the duration of the fits. Fails with a clear error
     first if the labels cannot serve as class indices."""
     params = params or {}
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with kept(train):
         check_label_domain(train, LABEL)
         pipes = {k: pipeline(spec, k, with_scaler, include_label, **params.get(k, {})) for k in kinds}
         return fit_concurrently(train, pipes)
+
+
+@contextmanager
+def kept(*tables: DataFrame):
+    """Persists tables for as long as they are needed. One that its owner persists
+    already stays so."""
+    new = [table.persist(StorageLevel.MEMORY_AND_DISK) for table in tables if not table.is_cached]
+    try:
+        yield
     finally:
-        train.unpersist()
+        for table in new:
+            table.unpersist()
+
+
+def settled(small: DataFrame) -> DataFrame:
+    """A result of a few rows, computed now, so that it outlives what it was made of."""
+    return small.sparkSession.createDataFrame(small.collect(), small.schema)
 
 
 def fit_concurrently(train: DataFrame, pipes: dict) -> dict[str, PipelineModel]:
@@ -192,13 +208,17 @@ def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                                         as_array("probability").alias("probability"), "prediction")
 
 
+def predictions_preview(model: PipelineModel, rows: DataFrame, n: int) -> DataFrame:
+    """``features, label, prediction`` of any ``n`` rows."""
+    return model.transform(rows).select(as_array(FEATURES).alias("features"), LABEL, "prediction").limit(n)
+
+
 def preview_predictions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Any ``n`` validation predictions of the default regression with their
     feature vector and label, untruncated."""
     samples = wine_samples(spark, data_dir)
     model = fit_models(training_rows(samples, "train"), kinds=[LOGISTIC_REGRESSION])[LOGISTIC_REGRESSION]
-    scored = model.transform(training_rows(samples, "valid"))
-    return scored.select(as_array(FEATURES).alias("features"), LABEL, "prediction").limit(n)
+    return predictions_preview(model, training_rows(samples, "valid"), n)
 
 
 def _distinct_test_samples(samples: DataFrame) -> DataFrame:
@@ -269,11 +289,6 @@ def pick_best(metrics_table: DataFrame) -> DataFrame:
     return metrics_table.orderBy(F.col("f1").desc(), F.col("accuracy").desc(), F.col("model").asc()).limit(1)
 
 
-def pick_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The classifier to deploy: best validation weighted F1 of the three."""
-    return pick_best(compare_on_rows(spark, data_dir))
-
-
 FITS_AT_ONCE = 4
 
 
@@ -349,16 +364,16 @@ def train_and_compare(spark: SparkSession, train_path: str, valid_path: str, mod
     older ones. ``reading`` goes to ``read_delimited`` for both files."""
     train = read_clean_file(spark, train_path, spec, **reading)
     valid = read_clean_file(spark, valid_path, spec, **reading)
-    models = fit_models(train, spec, kinds)
-    paths = save_models(models, model_dir)
-    result = validation_metrics(models, valid).select("model", "accuracy", "f1")
-    with_summary = {k: m for k, m in models.items() if k != DECISION_TREE}
-    training = (validation_metrics(with_summary, train).select("model", "accuracy", "f1")
-                if with_summary else None)
-    previews = {k: m.transform(valid).select(as_array(FEATURES).alias("features"), LABEL, "prediction")
-                .limit(n_preview) for k, m in models.items()}
-    clean = {"train": train.limit(n_preview), "valid": valid.limit(n_preview)}
-    return JobResult(result, training, previews, paths, models, clean)
+    with kept(train, valid):
+        models = fit_models(train, spec, kinds)
+        with_summary = {k: m for k, m in models.items() if k != DECISION_TREE}
+        columns = ["model", "accuracy", "f1"]
+        return JobResult(
+            settled(validation_metrics(models, valid).select(columns)),
+            settled(validation_metrics(with_summary, train).select(columns)) if with_summary else None,
+            {k: settled(predictions_preview(m, valid, n_preview)) for k, m in models.items()},
+            save_models(models, model_dir), models,
+            {"train": settled(train.limit(n_preview)), "valid": settled(valid.limit(n_preview))})
 
 
 def single_model_job(spark: SparkSession, train_path: str, valid_path: str, model_path: str, kind: str,
@@ -370,16 +385,12 @@ def single_model_job(spark: SparkSession, train_path: str, valid_path: str, mode
     ``read_delimited`` for both files."""
     train = read_clean_file(spark, train_path, spec, **reading)
     valid = read_clean_file(spark, valid_path, spec, **reading)
-    model = fit_models(train, spec, [kind])[kind]
-    save_model(model, model_path)
-    parts = []
-    if kind != DECISION_TREE:
-        parts.append(metrics(model.transform(train)).select(F.lit("train").alias("dataset"), "accuracy", "f1"))
-    parts.append(metrics(model.transform(valid)).select(F.lit("valid").alias("dataset"), "accuracy", "f1"))
-    table = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    preview = (model.transform(valid).select(as_array(FEATURES).alias("features"), LABEL, "prediction")
-               .limit(n_preview))
-    return JobResult(table, None, {kind: preview}, {kind: model_path}, {kind: model})
+    with kept(train, valid):
+        model = fit_models(train, spec, [kind])[kind]
+        judged = {"valid": valid} if kind == DECISION_TREE else {"train": train, "valid": valid}
+        parts = [metrics(model.transform(rows)).select(F.lit(name).alias("dataset"), "accuracy", "f1") for name, rows in judged.items()]
+        return JobResult(settled(reduce(DataFrame.unionByName, parts)), None, {kind: settled(predictions_preview(model, valid, n_preview))},
+                         {kind: save_model(model, model_path)}, {kind: model})
 
 
 def evaluate_saved_models(spark: SparkSession, path: str, model_paths: dict[str, str],

@@ -6,7 +6,7 @@ from tabgrade.operators.models import (DECISION_TREE, KINDS, LOGISTIC_REGRESSION
                                        load_model, save_model, stage_table, training_summary)
 from tabgrade.operators.profiling import LabelDomainError
 from tabgrade.plans import lab, training
-from tabgrade.schema import TableSpec
+from tabgrade.schema import WINE, TableSpec
 from tabgrade.sources.tables import wine_samples
 
 RULE = TableSpec(features=("a", "b"))
@@ -139,3 +139,29 @@ def test_replayed_years_equal_fits_on_earlier_rows(spark, tiny):
     tree = fit_models(rows.where("year < 2003").drop("year"), kinds=["decision_tree"])
     want = validation_metrics(tree, rows.where("year = 2003")).first()
     assert abs(got[2003, "decision_tree"]["accuracy"] - want["accuracy"]) < 1e-9
+
+
+def test_preview_shows_what_the_model_predicts(spark, tiny):
+    rows = training.preview_predictions(spark, tiny).collect()
+    samples = spark.read.parquet(f"{tiny}/wine_samples.parquet")
+    valid = {tuple(r[m] for m in WINE.features): r.label for r in training.training_rows(samples, "valid").collect()}
+    assert len(rows) == 5 and all(len(r.features) == 11 and valid[tuple(r.features)] == r.label for r in rows)
+    model = training.fit_models(training.training_rows(samples, "train"), kinds=["logistic_regression"])["logistic_regression"]
+    shown = spark.createDataFrame([(*r.features, r.prediction) for r in rows], ", ".join(f"{m} double" for m in (*WINE.features, "shown")))
+    assert model.transform(shown).where("prediction <> shown").count() == 0
+
+
+def test_file_jobs_agree_and_need_the_files_once(spark, tiny, scratch):
+    """What the trainer returns is computed; nothing reads the files again later."""
+    from tabgrade.plans.selection import graded_samples, write_files
+
+    paths = write_files(spark, graded_samples(spark.read.parquet(f"{tiny}/wine_samples.parquet")), scratch).paths
+    job = training.train_and_compare(spark, paths["train"], paths["valid"], f"{scratch}/models", kinds=("decision_tree",))
+    single = training.single_model_job(spark, paths["train"], paths["valid"], f"{scratch}/one", "decision_tree")
+    assert job.training_metrics is None and [r.model for r in job.metrics.collect()] == ["decision_tree"]
+    assert job.metrics.first()["f1"] == single.metrics.first()["f1"]
+    again = training.evaluate_saved_models(spark, paths["valid"], job.paths).first()
+    assert again["f1"] == pytest.approx(job.metrics.first()["f1"])
+    tables = [job.metrics, single.metrics, *job.previews.values(), *job.clean_previews.values()]
+    assert all("FileScan" not in _plan(t) and "InMemory" not in _plan(t) for t in tables)
+    assert [t.count() for t in tables[2:]] == [5, 5, 5]
