@@ -4,7 +4,11 @@ Centroids are fitted on a bounded sample, all vectors are put on the lists of
 the centroids they are near to, and those on a border go on several. Centroids
 form a graph of neighbours, held in memory, that leads from any centroid to the
 ones nearest to a vector. A query reads the lists whose centroids are at most a
-given ratio farther than its nearest one.
+ratio farther than its nearest one; the ratio is measured on the sample.
+
+Lists are dealt into a fixed number of groups. A task holds a block of queries and
+lets the vectors of one group stream past them, so that each query leaves one best
+selection per group, however many lists it reads.
 """
 
 from __future__ import annotations
@@ -19,22 +23,24 @@ from pyspark.sql import functions as F
 
 from .components import cut_lineage
 
-BLOCK = 4096
+BLOCK = 65_536
+GROUPS = 24
+WAITING = 1 << 20
 
 
 @dataclass(frozen=True)
 class ListSettings:
     """``sample_rows`` fit the centroids. There is one list per ``list_rows``
-    vectors, up to ``most_lists``, which bounds what is broadcast; larger lists are
-    read in blocks. Ratios are of distances: ``border`` for storing a vector on
-    more lists, up to ``copies``, and ``reach`` for a query."""
+    vectors, up to ``most_lists``, which bounds what is broadcast. ``border`` is the
+    ratio of distances up to which a vector is stored on more lists, ``copies`` at
+    most. Queries reach as far as ``found`` of the nearest vectors in the sample need."""
 
     sample_rows: int = 20_000
     list_rows: int = 256
     most_lists: int = 4096
     border: float = 1.03
     copies: int = 3
-    reach: float = 1.2
+    found: float = 0.95
     links: int = 24
 
 
@@ -102,46 +108,128 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("vector") == (usual["n"] if usual else 0))
 
 
-def _with_lists(vectors: DataFrame, graph: CentroidGraph, largest: float | None, ratio: float, most: int) -> DataFrame:
-    """Vectors with the lists they belong to. ``largest`` is the greatest squared
-    length of any stored vector: a further coordinate brings all stored ones to
-    it, so that the nearest are those of largest inner product."""
+def _with_lists(vectors: DataFrame, graph: CentroidGraph, largest: float, ratio: float, most: int, stored: bool) -> DataFrame:
+    """Vectors with the lists they are stored on, or those that a query reads.
+    ``largest`` is the greatest squared length of any stored vector."""
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for whole in frames:
             for frame in (whole[i:i + 1024] for i in range(0, len(whole), 1024)):
                 points = np.stack(frame["vector"].to_numpy())
-                found = graph.within(_lifted(points, largest), ratio)
+                found = graph.within(_lifted(points, largest) if stored else _as_long(points, largest), ratio)
                 order = np.argsort(found, axis=1, kind="stable")[:, :most]
                 chosen = [o[np.isfinite(f[o])] for o, f in zip(order, found)]
                 yield frame.assign(lists=chosen)
-    return (vectors.select("head", "vector").mapInPandas(rows, "head long, vector array<double>, lists array<int>")
-            .select("head", "vector", F.explode("lists").alias("list")))
+    return vectors.select("head", "vector").mapInPandas(rows, "head long, vector array<double>, lists array<int>")
+
+
+def _lifted(points: np.ndarray, largest: float) -> np.ndarray:
+    """Stored vectors with a further coordinate that brings all to the same length, so
+    that the nearest to a query are those of largest inner product."""
+    return np.column_stack([points, np.sqrt(np.maximum(largest - (points**2).sum(axis=1), 0))])
+
+
+def _as_long(points: np.ndarray, largest: float) -> np.ndarray:
+    """Queries stretched to that length, which changes no order of inner products."""
+    return np.column_stack([points * np.sqrt(largest / (points**2).sum(axis=1, keepdims=True)), np.zeros(len(points))])
+
+
+def measured_reach(points: np.ndarray, largest: float, graph: CentroidGraph, k: int, settings: ListSettings) -> float:
+    """The ratio of distances within which queries from the sample find the wanted share
+    of their nearest in the sample. In the whole table these are nearer still."""
+    asking = points[:: max(1, len(points) // 256)]
+    nearest = np.argsort(-asking @ points.T, axis=1)[:, :k + 1]
+    distances = graph._distances(_as_long(asking, largest))
+    distances /= np.maximum(distances.min(axis=1, keepdims=True), graph.usual)
+    needed = []
+    for ratios, near in zip(distances, nearest):
+        on_lists = graph.within(_lifted(points[near], largest), settings.border)
+        first = np.argsort(on_lists, axis=1, kind="stable")[:, :settings.copies]
+        needed.append(np.where(np.isfinite(np.take_along_axis(on_lists, first, axis=1)), ratios[first], np.inf).min(axis=1))
+    return max(1.0, float(np.quantile(np.concatenate(needed), settings.found)))
 
 
-def _lifted(points: np.ndarray, largest: float | None) -> np.ndarray:
-    rest = np.zeros(len(points)) if largest is None else np.sqrt(np.maximum(largest - (points**2).sum(axis=1), 0))
-    return np.column_stack([points, rest])
+class _Selection:
+    """A block of queries and the k stored vectors of largest inner product that each
+    has met. Ties go to the lesser id."""
 
+    def __init__(self, k: int):
+        self.k, self.frames, self.queries = k, [], None
 
-def _best(k: int):
-    """The k stored vectors of largest inner product for each query of a block."""
-    def search(stored: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        if not len(stored) or not len(asking):
-            return pd.DataFrame({"query": [], "head": [], "score": []}).astype({"query": "int64", "head": "int64"})
-        stored = stored.sort_values("head")
-        heads, points = stored["head"].to_numpy(), np.stack(stored["vector"].to_numpy())
-        scores = np.stack(asking["vector"].to_numpy()) @ points.T
-        top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        return pd.DataFrame({"query": np.repeat(asking["head"].to_numpy(), top.shape[1]), "head": heads[top].ravel(),
-                             "score": np.take_along_axis(scores, top, axis=1).ravel()})
-    return search
+    def ask(self, frame: pd.DataFrame) -> None:
+        self.frames.append(frame)
 
+    def _start(self) -> None:
+        asked = pd.concat(self.frames)
+        self.heads, self.queries = asked["head"].to_numpy(), np.stack(asked["vector"].to_numpy())
+        lists = asked["lists"].to_numpy()
+        reader = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+        lists = np.concatenate(lists)
+        order = np.argsort(lists, kind="stable")
+        self.lists, self.reader = lists[order], reader[order]
+        self.bar = np.full(len(self.heads), -np.inf)
+        self.found, self.waiting = [], 0
 
-def _dealt(rows: DataFrame, name: str, other: str, sizes: DataFrame) -> DataFrame:
-    """Rows of a list in their own block ``name``, once for each block ``other``."""
-    return (rows.join(F.broadcast(sizes), "list")
-            .select("list", "head", "vector", F.pmod(F.xxhash64("head"), name).alias(name),
-                    F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other)))
+    def meet(self, number: int, heads: np.ndarray, vectors: np.ndarray) -> None:
+        """Vectors of one list pass by the queries that read it."""
+        if self.queries is None:
+            self._start()
+        readers = self.reader[np.searchsorted(self.lists, number):np.searchsorted(self.lists, number, side="right")]
+        for some in np.array_split(readers, len(readers) * len(heads) // WAITING + 1):
+            scores = self.queries[some] @ vectors.T
+            query, stored = np.nonzero(scores >= self.bar[some][:, None])
+            self.found.append((some[query], heads[stored], scores[query, stored]))
+            self.waiting += len(query)
+            if self.waiting > WAITING:
+                self._settle()
+
+    def _settle(self) -> None:
+        query, head, score = (np.concatenate(column) for column in zip(*self.found))
+        order = np.lexsort((head, query))  # a vector may be on several lists
+        once = order[np.append(True, (np.diff(query[order]) != 0) | (np.diff(head[order]) != 0))[:len(order)]]
+        order = once[np.lexsort((head[once], -score[once], query[once]))]
+        place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        kept = order[place < self.k]
+        self.found, self.waiting = [(query[kept], head[kept], score[kept])], 0
+        last = order[place == self.k - 1]
+        self.bar[query[last]] = score[last]
+
+    def best(self) -> pd.DataFrame:
+        if self.queries is None or not self.found:
+            return pd.DataFrame({"query": np.zeros(0, np.int64), "head": np.zeros(0, np.int64), "score": np.zeros(0)})
+        self._settle()
+        query, head, score = self.found[0]
+        return pd.DataFrame({"query": self.heads[query], "head": head, "score": score})
+
+
+def _search(stored: DataFrame, asking: DataFrame, k: int) -> DataFrame:
+    """``query, head, score``: the k best of each group of lists for each query."""
+    def select(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, selection = None, None
+        for frame in frames:
+            for place, part in frame.groupby(["block", "group"], sort=False):
+                if place != current:
+                    if selection:
+                        yield selection.best()
+                    current, selection = place, _Selection(k)
+                queries, vectors = part[part["list"] < 0], part[part["list"] >= 0]
+                if len(queries):
+                    selection.ask(queries)
+                for number, rows in vectors.groupby("list", sort=False):
+                    selection.meet(number, rows["head"].to_numpy(), np.stack(rows["vector"].to_numpy()))
+        if selection:
+            yield selection.best()
+
+    blocks = -(-asking.count() // BLOCK)
+    block = F.pmod(F.xxhash64("head"), F.lit(max(1, blocks))).alias("block")
+    reads = asking.select("head", "vector", block, F.explode("lists").alias("list")).withColumn("group", F.col("list") % GROUPS)
+    queries = reads.groupBy("block", "group", "head").agg(F.first("vector").alias("vector"), F.collect_list("list").alias("lists"))
+    on_lists = stored.select("head", "vector", F.explode("lists").alias("list"))
+    wanted = reads.select("block", "group", "list").distinct()
+    passing = on_lists.join(F.broadcast(wanted), "list")
+    both = queries.select("block", "group", F.lit(-1).alias("list"), "head", "vector", "lists").unionByName(
+        passing.select("block", "group", "list", "head", "vector", F.lit(None).cast("array<int>").alias("lists")))
+    return (both.repartition("block", "group").sortWithinPartitions("block", "group", "list")
+            .mapInPandas(select, "query long, head long, score double"))
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, settings: ListSettings = ListSettings()) -> DataFrame:
@@ -164,18 +252,20 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, setting
     if not n:
         return asked.select("query_id", F.lit(1).alias("rank"), F.lit(0).cast("long").alias("vec_id"), F.lit(0.0).alias("score"))
     sample = distinct.orderBy(F.xxhash64("head")).limit(settings.sample_rows).select("vector").toPandas()
-    points = _lifted(np.stack(sample["vector"].to_numpy()), largest)
+    points = np.stack(sample["vector"].to_numpy())
+    lifted = _lifted(points, largest)
     lists = int(min(settings.most_lists, len(points), max(1, n // settings.list_rows)))
-    graph = CentroidGraph(balanced_centroids(points, lists), settings.links, points)
-
-    stored = cut_lineage(_with_lists(distinct, graph, largest, settings.border, settings.copies))
-    asking = cut_lineage(_with_lists(distinct.join(asked.select(F.col("query").alias("head")).distinct(), "head", "left_semi"),
-                                     graph, None, settings.reach, lists))
-    blocks = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias(name))
-    sizes = blocks(stored, "part").join(blocks(asking, "share"), "list")
-    found = (_dealt(stored, "part", "share", sizes).groupBy("list", "part", "share")
-             .cogroup(_dealt(asking, "share", "part", sizes).groupBy("list", "part", "share"))
-             .applyInPandas(_best(k + 1), "query long, head long, score double"))
+    graph = CentroidGraph(balanced_centroids(lifted, lists), settings.links, lifted)
+    reach = measured_reach(points, largest, graph, k, settings)
+
+    stored = cut_lineage(_with_lists(distinct, graph, largest, settings.border, settings.copies, stored=True))
+    asking = distinct.join(asked.select(F.col("query").alias("head")).distinct(), "head", "left_semi")
+    found = cut_lineage(_search(stored, cut_lineage(_with_lists(asking, graph, largest, reach, lists, stored=False)), k + 1))
+    # Queries far from everything may have read too few vectors. They read all lists.
+    rich = found.groupBy("query").agg(F.countDistinct("head").alias("n")).where(F.col("n") >= min(k + 1, n)).select(F.col("query").alias("head"))
+    poor = cut_lineage(asking.join(rich, "head", "left_anti").withColumn("lists", F.sequence(F.lit(0), F.lit(lists - 1))))
+    if not poor.isEmpty():
+        found = found.union(_search(stored, poor, k + 1))
     first = lambda *by: F.row_number().over(Window.partitionBy(by[0]).orderBy(F.desc("score"), by[1]))
     top = (found.groupBy("query", "head").agg(F.max("score").alias("score"))
            .withColumn("n", first("query", "head")).where(F.col("n") <= k + 1))

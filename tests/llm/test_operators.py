@@ -26,7 +26,7 @@ from tabgrade.llm.repeated_passages import remove_repeated_passages
 from tabgrade.llm.reply_trees import escape, format_threads, read_turns, unescape
 from tabgrade.llm.site_lines import drop_boilerplate_lines
 from tabgrade.llm.vector_lists import nearest_vectors
-from tabgrade.llm.virtual_slots import read_slot_map, shard_rows
+from tabgrade.llm.virtual_slots import read_slot_map, rebalance, shard_rows
 
 WORDS = [f"{a}{b}" for a in "bcdfglmnprst" for b in ("a", "en", "ist", "or", "ä")]
 COLUMNS = "doc_id long, text string, lang string, source string, n_words long, kept string, anchors string, cluster int"
@@ -184,28 +184,38 @@ def test_filter_audit_equals_applying_the_filters(spark):
     assert audit_filters(docs.limit(0), labels_table).count() == 0
 
 
-def test_shards_are_even_and_growing_moves_little(spark, scratch):
-    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.expr("repeat('ä', int(id % 97))").alias("text"), F.lit(1).alias("shard"))
-    first = {r.doc_id: r for r in shard_rows(docs, 8, f"{scratch}/map").collect()}
-    sizes = Counter()
-    places = {}
-    for r in first.values():
-        assert r["size"] == 2 * (r.doc_id % 97) + 16
+def test_shards_are_even_and_remembered(spark, scratch):
+    """Made-up rows with a null text and a repeated row. Growing moves few rows, and
+    looking up some of them moves none."""
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.expr("if(id = 7, null, repeat('ä', int(id % 97)))").alias("text"), F.lit(1).alias("shard"))
+    docs = docs.union(docs.where("doc_id = 9"))
+    shards = lambda rows: {r.doc_id: r.shard for r in shard_rows(rows, f"{scratch}/map").collect()}
+    rebalance(docs, 8, f"{scratch}/map")
+    sizes, places = Counter(), {}
+    for r in shard_rows(docs, f"{scratch}/map").collect():
+        assert r["size"] == (0 if r.doc_id == 7 else 2 * (r.doc_id % 97)) + 16
         sizes[r.shard] += r["size"]
         places.setdefault(r.shard, []).append(r.position)
     assert len(sizes) == 8 and max(sizes.values()) < 1.01 * min(sizes.values())
     assert all(sorted(p) == list(range(len(p))) for p in places.values())
-    grown = {r.doc_id: r.shard for r in shard_rows(docs, 9, f"{scratch}/map").collect()}
-    assert sum(grown[i] != r.shard for i, r in first.items()) < 0.2 * len(first) and set(grown.values()) == set(range(9))
-    assert {r.version for r in read_slot_map(spark, f"{scratch}/map").select("version").distinct().collect()} == {1, 2}
-    assert shard_rows(docs.limit(0), 8, f"{scratch}/none").count() == 0
+    first = shards(docs)
+    assert shards(docs.where("doc_id % 10 = 0")).items() <= first.items() and shards(docs) == first
+    rebalance(docs.where("doc_id % 10 = 0"), 8, f"{scratch}/map")
+    assert sum(shard != first[i] for i, shard in shards(docs).items()) < 0.1 * len(first)
+    rebalance(docs, 9, f"{scratch}/map")
+    grown = shards(docs)
+    assert sum(grown[i] != shard for i, shard in first.items()) < 0.25 * len(first) and set(grown.values()) == set(range(9))
+    assert read_slot_map(spark, f"{scratch}/map").groupBy("version").count().orderBy("version").collect() == [(1, 8192), (2, 8192), (3, 8192)]
+    assert shard_rows(docs.limit(0), f"{scratch}/map").count() == 0
+    rebalance(docs.limit(0), 8, f"{scratch}/none")
+    assert len(set(shards(docs).values())) == 9 and shard_rows(docs, f"{scratch}/none").select("shard").distinct().count() == 8
 
 
 def test_site_lines(spark):
     rows = [("a", f"menu \nown line {i}\n\nfooter") for i in range(20)] + [("b", "menu\nonly here")] + [
         ("a", "copied page\nits end")] * 30 + [(None, None), (None, "menu"), ("a", "")]
-    got = drop_boilerplate_lines(spark.createDataFrame(rows, "source string, text string").withColumn("keys", F.lit(1)))
-    assert got.columns == ["source", "text", "keys", "lines_dropped"]
+    got = drop_boilerplate_lines(spark.createDataFrame(rows, "source string, text string").withColumns({"keys": F.lit(1), "_keys": F.lit(2), "_site": F.lit(3)}))
+    assert got.columns == ["source", "text", "keys", "_keys", "_site", "lines_dropped"]
     want = [("a", f"own line {i}\n", 2) for i in range(20)] + [("b", "menu\nonly here", 0)] + [
         ("a", "copied page\nits end", 0)] * 30 + [(None, None, 0), (None, "menu", 0), ("a", "", 0)]
     assert Counter((r.source, r.text, r.lines_dropped) for r in got.collect()) == Counter(want)
@@ -326,6 +336,18 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(table.limit(0), table).count() == 0
 
 
+def test_far_off_vectors_get_all_their_neighbours(spark):
+    """Two vectors far from all others, near each other."""
+    points = np.random.default_rng(1).standard_normal((3000, 8))
+    points[:2] = [[-60.0] + [0.0] * 7, [-60.0, 1.0] + [0.0] * 6]
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = nearest_vectors(table, table.where("vec_id < 2 OR vec_id % 100 = 0")).toPandas()
+    assert (got.groupby("query_id").size() == 20).all()
+    for i in (0, 1):
+        want = [j for j in np.argsort(-points @ points[i]) if j != i][:20]
+        assert got[got["query_id"] == i].sort_values("rank")["vec_id"].tolist() == want
+
+
 def test_benchmark_passages(spark, docs):
     rng = random.Random(9)
     item = [rng.choice(WORDS) + rng.choice("xyz") for _ in range(40)]
@@ -338,6 +360,19 @@ def test_benchmark_passages(spark, docs):
     assert common_subsequence(np.array([1, 2, 3, 4]), np.array([2, 9, 4, 1])) == 2
 
 
+def test_all_languages_of_a_text_are_found(spark):
+    """Five made-up languages, each with letters of its own, and a text in all of them."""
+    rng = random.Random(7)
+    letters = ["abcde", "fghij", "klmno", "pqrst", "uvwxyz"]
+    prose = lambda i, n: " ".join("".join(rng.choice(letters[i]) for _ in range(5)) for _ in range(n))
+    known = spark.createDataFrame([(f"l{i}", prose(i, 400)) for i in range(5)], "lang string, text string")
+    shares = [50, 40, 30, 20, 10]
+    mixed = spark.createDataFrame([(1, " ".join(prose(i, n) for i, n in enumerate(shares))), (2, prose(3, 60)), (3, None)], "doc_id long, text string")
+    got = {r.doc_id: r for r in identify_languages(mixed, known).collect()}
+    assert got[1].languages == ["l0", "l1", "l2", "l3", "l4"] and abs(got[1].score - 1 / 3) < 0.01
+    assert got[2].languages == ["l3"] and (got[3].lang_pred, got[3].languages) == ("und", [])
+
+
 def test_languages_and_quality_on_held_out_documents(spark, tables_root):
     folder = f"{tables_root}/sf0.01"
     documents = spark.read.parquet(f"{folder}/documents.parquet").withColumn("score", F.lit(1))
