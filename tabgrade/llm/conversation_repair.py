@@ -154,17 +154,32 @@ def _solve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "places": [[{"first": s["first"], "n": len(s["letters"])} for s in segments] for segments in frame["segments"]]})
 
 
+def _as_table(parts: list[tuple]) -> pd.DataFrame:
+    conv_ids, starts, audits, names, places = zip(*parts)
+    sizes = [len(audit) for audit in audits]
+    edits = np.array(list("".join(audits)))
+    place = pd.array(np.zeros(len(edits), np.int64), "Int64")
+    place[edits != INSERT], place[edits == INSERT] = np.concatenate(places), pd.NA
+    return pd.DataFrame({"conv_id": np.repeat(conv_ids, sizes), "number": np.concatenate([np.arange(s, s + n) for s, n in zip(starts, sizes)]) + 1,
+                         "edit": edits, "place": place, "named": [{"u": "user", "a": "assistant"}.get(n) for n in "".join(names)]})
+
+
 def _edit_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Edits in tables of about BLOCK rows, from few or many conversations."""
+    parts, held = [], 0
     for frame in frames:
-        for conv_id, audit, names, places in zip(frame["conv_id"], frame["audit"], frame["names"], frame["places"]):
-            edits, places = np.array(list(audit)), np.concatenate([np.arange(p["first"], p["first"] + p["n"]) for p in places])
-            of_turn = edits != INSERT
-            place = pd.array(np.zeros(len(edits), np.int64), "Int64")
-            place[of_turn], place[~of_turn] = places, pd.NA
-            rows = pd.DataFrame({"conv_id": conv_id, "number": np.arange(1, len(edits) + 1), "edit": edits, "place": place,
-                                 "named": [{"u": "user", "a": "assistant"}.get(n) for n in names]})
-            for at in range(0, len(rows), BLOCK):
-                yield rows[at:at + BLOCK]
+        for conv_id, audit, names, segments in zip(frame["conv_id"], frame["audit"], frame["names"], frame["places"]):
+            places, done = np.concatenate([np.arange(s["first"], s["first"] + s["n"]) for s in segments]), 0
+            for at in range(0, len(audit), BLOCK):
+                part = audit[at:at + BLOCK]
+                turns = len(part) - part.count(INSERT)
+                parts.append((conv_id, at, part, names[at:at + BLOCK], places[done:done + turns]))
+                done, held = done + turns, held + len(part)
+                if held >= BLOCK:
+                    yield _as_table(parts)
+                    parts, held = [], 0
+    if parts:
+        yield _as_table(parts)
 
 
 def repair_conversations(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
