@@ -19,12 +19,13 @@ from ..operators.features import as_array
 from ..operators.metrics import metrics
 from ..operators.models import (DECISION_TREE, LOGISTIC_REGRESSION, RANDOM_FOREST, long_predictions, pipeline,
                                 save_model, score_many)
+from ..operators.nearness import near_pairs
 from ..operators.profiling import check_label_domain
 from ..operators.running import numbered
 from ..schema import FILE_COLUMNS, FILE_HEADER_NAMES, LABEL, MEASUREMENTS, TARGET, WINE
 from ..sources.delimited import read_delimited
 from ..sources.tables import wine_samples
-from ..workspace import job_dir
+from ..workspace import job_dir, shared_root
 from .training import fit_concurrently, fit_models, read_clean_file, training_rows, validation_metrics
 
 FOLDS = 3
@@ -246,3 +247,42 @@ def find_suspect_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     probable, and whether theirs should be tested again."""
     job_dir(spark, "suspect_grades", data_dir)  # sets the checkpoint folder
     return suspect_grades(graded_samples(wine_samples(spark, data_dir)))
+
+
+# ---------------------------------------------------------------------------
+# Held-out wines that a model has all but seen.
+
+ALIKE = 0.25  # of a measurement's standard deviation
+
+HELD_OUT_LOOKALIKES_SQL = f"""
+WITH w AS (SELECT DISTINCT ON (sample_id) sample_id, split, {", ".join(FILE_COLUMNS)} FROM wine_samples
+           WHERE quality IS NOT NULL AND {" AND ".join(f"{m} IS NOT NULL AND NOT isnan({m})" for m in MEASUREMENTS)}),
+reach AS (SELECT {", ".join(f"{ALIKE} * stddev_samp({m}) AS {m}" for m in MEASUREMENTS)} FROM w WHERE split = 'train')
+SELECT a.sample_id, a.split, count(*) AS lookalikes, count(*) FILTER (a.quality = b.quality) AS same_grade
+FROM w a JOIN w b ON a.split IN ('valid', 'test') AND b.split = 'train', reach
+WHERE {" AND ".join(f"abs(a.{m} - b.{m}) <= reach.{m}" for m in MEASUREMENTS)}
+GROUP BY ALL
+"""
+
+
+def lookalikes(samples: DataFrame) -> DataFrame:
+    """Validation and test samples that differ from a training sample by at most a
+    quarter of the training rows' standard deviation in every measurement: how many such
+    training samples there are, and how many of them have the same grade. Samples
+    without any are left out. Equal samples are compared once, however many there are."""
+    wines = samples.checkpoint()
+    train, held_out = wines.where("split = 'train'"), wines.where("split IN ('valid', 'test')")
+    spread = train.agg(*[F.stddev_samp(m).alias(m) for m in MEASUREMENTS]).first()
+    reach = {m: ALIKE * (spread[m] or 0.0) for m in MEASUREMENTS}  # of one sample there is no deviation
+    pairs = near_pairs(held_out.select(*FILE_COLUMNS).distinct(),
+                       train.groupBy(*FILE_COLUMNS).agg(F.count("*").alias("samples")), reach)
+    same = F.when(F.col("near.quality") == F.col(TARGET), F.col("near.samples")).otherwise(0)
+    counts = pairs.groupBy(*FILE_COLUMNS).agg(F.sum("near.samples").alias("lookalikes"), F.sum(same).alias("same_grade"))
+    return held_out.join(counts, list(FILE_COLUMNS)).select("sample_id", "split", "lookalikes", "same_grade")
+
+
+def held_out_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out wines that hardly differ from a training wine. They make every model look
+    better than it is on new wines."""
+    shared_root(spark)
+    return lookalikes(graded_samples(wine_samples(spark, data_dir)))

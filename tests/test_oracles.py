@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from tabgrade.plans import history, lab, monitoring, reliability, scoring, uploads
+from tabgrade.plans import history, lab, monitoring, reliability, scoring, selection, uploads
 
 TABLES = ["wine_samples", "model_scores", "pending_samples", "csv_uploads"]
 
@@ -43,6 +43,7 @@ CASES = {
     "compare_models_on_shared_samples": (monitoring.compare_models_on_shared_samples,
                                          monitoring.COMPARE_MODELS_ON_SHARED_SAMPLES_SQL),
     "auc_by_grade": (reliability.auc_by_grade, reliability.AUC_BY_GRADE_SQL),
+    "held_out_lookalikes": (selection.held_out_lookalikes, selection.HELD_OUT_LOOKALIKES_SQL),
     "producer_record_at_receipt": (history.producer_record_at_receipt, history.PRODUCER_RECORD_AT_RECEIPT_SQL),
     "link_copied_uploads": (uploads.link_copied_uploads, uploads.LINK_COPIED_UPLOADS_SQL),
 }
