@@ -109,13 +109,20 @@ def _low_mark(spark: SparkSession, out: str, step: int) -> int:
     return int(row["low"]) if row else 0
 
 
+def staged_batches(spark: SparkSession, out: str, uploads: DataFrame) -> list[int]:
+    """Numbers of the staged batches that hold lines of ``uploads``."""
+    held = spark.read.parquet(f"{out}/staged_uploads").join(uploads, "upload_id", "left_semi")
+    return sorted(int(r["batch_id"]) for r in held.select("batch_id").distinct().collect())
+
+
 def _load_ready(spark: SparkSession, out: str, step: int, final: bool) -> None:
     """Load the staged uploads that are complete and not loaded before
     ``step``, and load again those that got more lines since, writing under
     partition ``step`` so that a replay of the same step replaces its own output.
     Only staged batches from the low-water mark on are read (partition pruning on
     ``batch_id``), so a step costs about the lines of the uploads still open, not
-    all lines seen so far. Older batches are read only where late lines came."""
+    all lines seen so far. Of older batches, only those are read that hold lines of an
+    upload to which late lines came."""
     last_batch = step // 2
     low = _low_mark(spark, out, step)
     seen = (spark.read.parquet(f"{out}/staging")
@@ -139,7 +146,8 @@ def _load_ready(spark: SparkSession, out: str, step: int, final: bool) -> None:
     still_open = seen.join(open_uploads.join(ready_ids, "upload_id", "left_anti"), "upload_id", "left_semi")
     if late is not None:
         ready_ids = ready_ids.union(late)
-        seen = spark.read.parquet(f"{out}/staging").where(F.col("batch_id") <= last_batch)
+        needed = (F.col("batch_id") >= low) | F.col("batch_id").isin(staged_batches(spark, out, late))
+        seen = spark.read.parquet(f"{out}/staging").where(needed & (F.col("batch_id") <= last_batch))
     lines = seen.join(ready_ids, "upload_id", "left_semi").drop("batch_id")
     records, refused = ingest_frames(lines)
     dynamic = {"partitionOverwriteMode": "dynamic"}
@@ -158,14 +166,16 @@ def _load_ready(spark: SparkSession, out: str, step: int, final: bool) -> None:
 def run_upload_ingest(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
                       files_per_batch: int | None = 1) -> None:
     """Stage every line file now in ``source`` and load the uploads that are
-    complete. Micro-batch ``n`` stages its lines under ``staging/batch_id=n``
-    and loads under step ``2n``; every write replaces its own partition, so a
+    complete. Micro-batch ``n`` stages its lines under ``staging/batch_id=n``,
+    notes which uploads they belong to, and loads under step ``2n``; every write replaces its own partition, so a
     micro-batch replayed after a failure changes nothing twice."""
     lines = _source(spark, source, schema, files_per_batch)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/staging"))
+        batch = batch.withColumn("batch_id", F.lit(batch_id))
+        for rows, name in ((batch, "staging"), (batch.select("batch_id", "upload_id").distinct(), "staged_uploads")):
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(f"{out}/{name}"))
         _load_ready(spark, out, 2 * batch_id, final=False)
 
     query = (lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

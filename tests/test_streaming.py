@@ -53,6 +53,8 @@ def test_late_lines_load_an_upload_again(spark, scratch):
         for rows in part:
             spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
             jobs.run_upload_ingest(spark, source, spark.createDataFrame([], schema).schema, out, f"{scratch}/checkpoint")
+    of = lambda upload: jobs.staged_batches(spark, out, spark.createDataFrame([(upload,)], "upload_id bigint"))
+    assert (of(1), of(2)) == ([0, 2], [1])
     jobs.finish_upload_ingest(spark, out)
     paths = ingest(spark.createDataFrame(sum(arrivals, []), schema), f"{scratch}/batch")
     assert sorted(map(tuple, jobs.read_streamed_typed(spark, out).collect())) == sorted(map(tuple, read_typed(spark, paths).collect()))
