@@ -11,6 +11,7 @@ slices of bounded size; only a single text longer than a slice makes a larger on
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -54,10 +55,12 @@ _weights = np.zeros(0, dtype=np.uint64)
 
 
 def _weights_of_places(n: int) -> np.ndarray:
-    """A weight for each of the first n places of a stretch, kept for later calls."""
+    """A weight for each of the first n places of a stretch, kept for later calls. They
+    are digits of a cryptographic hash: weights of plainer origin may be small multiples
+    of each other, and then words that differ in two letters get the same hash."""
     global _weights
     if len(_weights) < n:
-        _weights = mix(np.arange(1, max(2 * n, 1024) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        _weights = np.frombuffer(hashlib.shake_128(b"places").digest(8 * max(2 * n, 1024)), dtype="<u8").astype(np.uint64)
     return _weights
 
 

@@ -104,6 +104,16 @@ def test_patterned_words_and_texts_stay_apart(spark):
     assert [got[i] for i in (0, 1)] == [Tokenizer.from_str(vocabulary).encode(t, add_special_tokens=False).ids for t in mirrored]
 
 
+def test_words_that_differ_in_two_letters_stay_apart(spark):
+    """Made-up words, in pairs of which one text's ids must not be taken for the other's."""
+    from tokenizers import Tokenizer
+
+    vocabulary = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pairs = ["ththanble. ththenble,", "thndshing. thndwhing,", "ofthininou ofthoninor"]
+    got = {r.doc_id: r.ids for r in encode_and_decode(spark.createDataFrame(list(enumerate(pairs)), "doc_id long, text string"), vocabulary).collect()}
+    assert got == {i: Tokenizer.from_str(vocabulary).encode(t, add_special_tokens=False).ids for i, t in enumerate(pairs)}
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(1, 30)] + [(50, 40), (50, 60), (7, 7), (None, 3), (50, 40)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
