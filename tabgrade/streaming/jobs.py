@@ -34,7 +34,10 @@ from ..sources.tables import read_if_there
 from ..sources.uploads import TYPED_COLUMNS, TYPED_SCHEMA
 
 
-def _source(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
+    """Files landing in ``folder`` as a stream. Without ``files_per_batch``, all that have
+    landed since the last run are one micro-batch, so the number of micro-batches, and
+    what each costs besides its rows, doesn't grow with the number of files."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -45,7 +48,7 @@ def run_running_metrics(spark: SparkSession, source: str, schema: StructType, ou
                         files_per_batch: int | None = 1) -> None:
     """Process all log files now in ``source`` and keep ``out`` equal to the
     per-model-version metrics of every distinct log line seen so far."""
-    lines = _source(spark, source, schema, files_per_batch).select(
+    lines = file_stream(spark, source, schema, files_per_batch).select(
         "score_id", "model_name", "model_version", "label", "prediction")
     cells = (lines.where(F.col("label").isNotNull()).dropDuplicates(["score_id"])
              .groupBy("model_name", "model_version", F.col("label").cast("double").alias("label"),
@@ -73,7 +76,7 @@ def run_request_scoring(spark: SparkSession, source: str, schema: StructType, mo
     ``out/rejected`` by micro-batch. One query feeds both, so the source is read
     and de-duplicated once."""
     model = load_model(model_path)
-    requests = _source(spark, source, schema, files_per_batch).select(*REQUEST_COLUMNS).dropDuplicates(["request_id"])
+    requests = file_stream(spark, source, schema, files_per_batch).select(*REQUEST_COLUMNS).dropDuplicates(["request_id"])
     pred_path, rej_path = f"{out}/predictions", f"{out}/rejected"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -115,17 +118,19 @@ def staged_batches(spark: SparkSession, out: str, uploads: DataFrame) -> list[in
     return sorted(int(r["batch_id"]) for r in held.select("batch_id").distinct().collect())
 
 
-def _load_ready(spark: SparkSession, out: str, step: int, final: bool) -> None:
+def _load_ready(spark: SparkSession, out: str, step: int, final: bool, staged: StructType) -> None:
     """Load the staged uploads that are complete and not loaded before
     ``step``, and load again those that got more lines since, writing under
     partition ``step`` so that a replay of the same step replaces its own output.
     Only staged batches from the low-water mark on are read (partition pruning on
     ``batch_id``), so a step costs about the lines of the uploads still open, not
     all lines seen so far. Of older batches, only those are read that hold lines of an
-    upload to which late lines came."""
+    upload to which late lines came. ``staged`` is the schema of the staged lines, since
+    there may be none yet."""
     last_batch = step // 2
     low = _low_mark(spark, out, step)
-    seen = (spark.read.parquet(f"{out}/staging")
+    staging = spark.read.schema(staged).parquet(f"{out}/staging")
+    seen = (staging
             .where((F.col("batch_id") >= low) & (F.col("batch_id") <= last_batch)))
     open_uploads = seen.select("upload_id", "uploaded_at").distinct()
     done, late = read_if_there(spark, f"{out}/loaded_uploads"), None
@@ -147,7 +152,7 @@ def _load_ready(spark: SparkSession, out: str, step: int, final: bool) -> None:
     if late is not None:
         ready_ids = ready_ids.union(late)
         needed = (F.col("batch_id") >= low) | F.col("batch_id").isin(staged_batches(spark, out, late))
-        seen = spark.read.parquet(f"{out}/staging").where(needed & (F.col("batch_id") <= last_batch))
+        seen = staging.where(needed & (F.col("batch_id") <= last_batch))
     lines = seen.join(ready_ids, "upload_id", "left_semi").drop("batch_id")
     records, refused = ingest_frames(lines)
     dynamic = {"partitionOverwriteMode": "dynamic"}
@@ -164,19 +169,19 @@ def _load_ready(spark: SparkSession, out: str, step: int, final: bool) -> None:
 
 
 def run_upload_ingest(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
-                      files_per_batch: int | None = 1) -> None:
+                      files_per_batch: int | None = None) -> None:
     """Stage every line file now in ``source`` and load the uploads that are
     complete. Micro-batch ``n`` stages its lines under ``staging/batch_id=n``,
     notes which uploads they belong to, and loads under step ``2n``; every write replaces its own partition, so a
     micro-batch replayed after a failure changes nothing twice."""
-    lines = _source(spark, source, schema, files_per_batch)
+    lines = file_stream(spark, source, schema, files_per_batch)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("batch_id", F.lit(batch_id))
         for rows, name in ((batch, "staging"), (batch.select("batch_id", "upload_id").distinct(), "staged_uploads")):
             (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(f"{out}/{name}"))
-        _load_ready(spark, out, 2 * batch_id, final=False)
+        _load_ready(spark, out, 2 * batch_id, final=False, staged=batch.schema)
 
     query = (lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -190,7 +195,7 @@ def finish_upload_ingest(spark: SparkSession, out: str) -> None:
     if staged is None:
         return
     last = staged.agg(F.max("batch_id")).first()[0]
-    _load_ready(spark, out, 2 * int(last) + 1, final=True)
+    _load_ready(spark, out, 2 * int(last) + 1, final=True, staged=staged.schema)
 
 
 def _last_loading(spark: SparkSession, out: str, rows: DataFrame) -> DataFrame:

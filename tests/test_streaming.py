@@ -84,3 +84,18 @@ def test_streamed_requests_score_as_in_batch(spark, odd, scratch):
     for batch in Path(paths["predictions"]).glob("batch_id=*"):
         dates = list(batch.glob("submitted_date=*"))
         assert len(list(batch.glob("*/*.parquet"))) < len(dates) + 8  # the session has 8 shuffle partitions
+
+
+def test_uploads_arrive_after_an_empty_file(spark, scratch):
+    """The first file to land has no lines; the made-up upload comes later."""
+    from tabgrade.schema import FILE_HEADER_NAMES
+
+    schema = "upload_id bigint, line_no int, file_name string, producer_id bigint, uploaded_at timestamp, line string"
+    texts = [";".join(FILE_HEADER_NAMES), "8.3;0.42;0.17;2.7;0.061;19;48;0.9951;3.27;0.71;10.6;5"]
+    source, out = f"{scratch}/src", f"{scratch}/out"
+    for rows in ([], [(1, i, "1.csv", 1, dt.datetime(2024, 1, 1), text) for i, text in enumerate(texts, 1)]):
+        lines = spark.createDataFrame(rows, schema).coalesce(1)
+        lines.write.mode("append").parquet(source)
+        jobs.run_upload_ingest(spark, source, lines.schema, out, f"{scratch}/checkpoint")
+    jobs.finish_upload_ingest(spark, out)
+    assert [(r[0], r[1], r[2]) for r in jobs.read_streamed_typed(spark, out).collect()] == [(1, 1, 5)]
