@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from ..operators.running import totals_before
 from ..sources.tables import read_if_there
+from .jobs import file_stream
 
 VERSION = ["model_name", "model_version"]
 ORDER = ["scored_at", "score_id"]
@@ -57,13 +58,10 @@ def climbs(scores: DataFrame, unfinished: DataFrame) -> DataFrame:
 
 
 def run_error_alarms(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
-                     files_per_batch: int | None = 1) -> None:
-    """Process all log files now in ``source``, which arrive in order of time. Repeated
-    log lines count once, lines without a label not at all."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = (reader.parquet(source).where("label IS NOT NULL")
+                     files_per_batch: int | None = None) -> None:
+    """Process all log files now in ``source``. Runs, or with ``files_per_batch`` files,
+    arrive in order of time. Repeated log lines count once, lines without a label not at all."""
+    lines = (file_stream(spark, source, schema, files_per_batch).where("label IS NOT NULL")
              .select(*VERSION, *ORDER, "label", "prediction").dropDuplicates(["score_id"]))
 
     def process(batch: DataFrame, batch_id: int) -> None:

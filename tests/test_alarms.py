@@ -58,3 +58,15 @@ def test_a_short_run_of_errors_raises_nothing(spark, scratch):
     spark.createDataFrame(rows, SCORES).write.parquet(f"{scratch}/src")
     run_error_alarms(spark, f"{scratch}/src", schema, f"{scratch}/out", f"{scratch}/checkpoint", files_per_batch=None)
     assert [(r.model_name, r.score_id, r.cleared_at) for r in read_error_alarms(spark, f"{scratch}/out").collect()] == [("b", 33, None)]
+
+
+def test_files_that_land_together_are_put_in_order(spark, scratch):
+    """Each of four files holds scores of the whole time; their order is that of time,
+    not of files."""
+    rng = random.Random(8)
+    rows = [score(i, "a", rng.random() < (0.7 if 100 < i < 200 else 0.05)) for i in range(400)]
+    for part in range(4):
+        spark.createDataFrame(rows[part::4], SCORES).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+    run_error_alarms(spark, f"{scratch}/src", spark.createDataFrame([], SCORES).schema, f"{scratch}/out", f"{scratch}/checkpoint")
+    want = plain_alarms(rows)
+    assert want and sorted(map(tuple, read_error_alarms(spark, f"{scratch}/out").collect())) == want
