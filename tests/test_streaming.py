@@ -99,3 +99,13 @@ def test_uploads_arrive_after_an_empty_file(spark, scratch):
         jobs.run_upload_ingest(spark, source, lines.schema, out, f"{scratch}/checkpoint")
     jobs.finish_upload_ingest(spark, out)
     assert [(r[0], r[1], r[2]) for r in jobs.read_streamed_typed(spark, out).collect()] == [(1, 1, 5)]
+
+
+def test_many_small_log_files_are_one_micro_batch(spark, scratch):
+    rows = [(i, "a", 1, i, 5, 5.0) for i in range(12)]
+    source, checkpoint = f"{scratch}/src", Path(scratch) / "checkpoint"
+    _scores(spark, rows).repartition(6).write.parquet(source)
+    assert len(list(Path(source).glob("*.parquet"))) > 1
+    jobs.run_running_metrics(spark, source, _scores(spark, []).schema, f"{scratch}/out", str(checkpoint))
+    assert [p.name for p in (checkpoint / "commits").iterdir() if p.name.isdigit()] == ["0"]
+    assert [r["rows"] for r in jobs.read_running_metrics(spark, f"{scratch}/out").collect()] == [12]
