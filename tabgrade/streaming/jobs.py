@@ -69,7 +69,7 @@ def read_running_metrics(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_request_scoring(spark: SparkSession, source: str, schema: StructType, model_path: str, out: str,
-                        checkpoint: str, files_per_batch: int | None = 1) -> dict[str, str]:
+                        checkpoint: str, files_per_batch: int | None = None) -> dict[str, str]:
     """Score every request file now in ``source`` with the saved model, each
     request once however often it is resubmitted. Predictions go to
     ``out/predictions`` by micro-batch and submission date, rejected ids to

@@ -109,3 +109,14 @@ def test_many_small_log_files_are_one_micro_batch(spark, scratch):
     jobs.run_running_metrics(spark, source, _scores(spark, []).schema, f"{scratch}/out", str(checkpoint))
     assert [p.name for p in (checkpoint / "commits").iterdir() if p.name.isdigit()] == ["0"]
     assert [r["rows"] for r in jobs.read_running_metrics(spark, f"{scratch}/out").collect()] == [12]
+
+
+def test_many_small_request_files_are_one_micro_batch(spark, odd, scratch):
+    from tabgrade.plans.scoring import default_regression
+    from tabgrade.sources.tables import pending_samples
+
+    requests = pending_samples(spark, odd)
+    default_regression(spark, odd, f"{scratch}/model")
+    requests.repartition(6).write.parquet(f"{scratch}/src")
+    paths = jobs.run_request_scoring(spark, f"{scratch}/src", requests.schema, f"{scratch}/model", f"{scratch}/out", f"{scratch}/checkpoint")
+    assert [p.name for p in Path(paths["predictions"]).glob("batch_id=*")] == ["batch_id=0"]
