@@ -2,6 +2,7 @@
 
 import math
 import random
+from pathlib import Path
 
 import pytest
 
@@ -26,3 +27,17 @@ def test_no_rows_no_pairs(spark):
     table = spark.createDataFrame([(1.0,)], "x double")
     assert near_pairs(table, table.limit(0), {"x": 1.0}).isEmpty()
     assert near_pairs(table.limit(0), table, {"x": 1.0}).isEmpty()
+
+
+def test_rows_are_not_stored_once_for_each_cell_nearby(spark):
+    """All points crowd together in six columns, so each is near many cells."""
+    rng = random.Random(4)
+    names = "abcdef"
+    points = spark.createDataFrame([tuple(rng.gauss(0, 1) for _ in names) for _ in range(2000)], ", ".join(f"{c} double" for c in names)).coalesce(2)
+    stored = lambda: sum(p.stat().st_size for p in Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).rglob("part-*"))
+    points.checkpoint()
+    once = stored()
+    points.checkpoint()
+    once, before = stored() - once, stored()
+    near_pairs(points, points, dict.fromkeys(names, 0.25), crowd=5)
+    assert stored() - before < 4 * once
