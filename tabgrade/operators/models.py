@@ -26,6 +26,7 @@ DECISION_TREE = "decision_tree"
 RANDOM_FOREST = "random_forest"
 KINDS = (LOGISTIC_REGRESSION, DECISION_TREE, RANDOM_FOREST)
 DEFAULT_SEED = 42  # a fixed seed keeps tree fits repeatable across processes
+DEEP = 8  # deeper trees keep each row's node between levels, which costs memory, instead of walking down to it again
 
 # Settings in snake_case, as configurations store them, and their MLlib names.
 PARAM_NAMES = {
@@ -65,6 +66,8 @@ def classifier(kind: str, features_col: str = FEATURES, label_col: str = LABEL,
             continue
         name = PARAM_NAMES.get(key, key)
         settings[name] = value
+    if settings.get("maxDepth", 0) > DEEP:
+        settings.setdefault("cacheNodeIds", True)
     est = _ESTIMATORS[kind](featuresCol=features_col, labelCol=label_col)
     valid = {p.name for p in est.params}
     unknown = sorted(set(settings) - valid)

@@ -78,6 +78,22 @@ def settled(small: DataFrame) -> DataFrame:
     return small.sparkSession.createDataFrame(small.collect(), small.schema)
 
 
+ROWS_A_TASK = 250_000
+
+
+def tasks_for_each(rows: int, fits: int, cores: int) -> int:
+    """How many tasks a step of each fit needs, when several fits share the cores:
+    its share of them, and more where a task would get too many rows."""
+    return max(-(-cores // fits), -(-rows // ROWS_A_TASK))
+
+
+def for_shared_cores(train: DataFrame, fits: int) -> DataFrame:
+    """The same persisted rows in no more partitions than each of several fits needs.
+    Every task of a tree level makes and sends statistics of all nodes, however few
+    its rows."""
+    return train.coalesce(tasks_for_each(train.count(), fits, train.sparkSession.sparkContext.defaultParallelism))
+
+
 def fit_concurrently(train: DataFrame, pipes: dict) -> dict[str, PipelineModel]:
     """Fit several pipelines on the same persisted rows, submitting their
     Spark jobs from concurrent threads. Each fit is a chain of small

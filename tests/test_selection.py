@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tabgrade.operators.models import DECISION_TREE, fit_pipeline, load_model, pipeline
 from tabgrade.operators.running import numbered, totals_before
+from tabgrade.plans import selection
 from tabgrade.plans.selection import (FILE_SCHEMA, Candidate, cross_validate, draw, graded_samples, importance, suspect_grades,
                                       tune, with_exchanged, write_files)
+from tabgrade.plans.training import tasks_for_each
 from tabgrade.schema import FILE_HEADER_NAMES, LABEL, MEASUREMENTS, WINE
 
 SCHEMA = "sample_id long, split string, " + ", ".join(f"{m} double" for m in MEASUREMENTS) + ", quality int"
@@ -85,6 +87,16 @@ def test_tuning_keeps_equal_samples_together_and_saves_the_winner(spark, samples
     assert cross_validate(labelled, [stump], folds=2)[stump.name][0] == pytest.approx(sum(want) / 2)
 
 
+def test_fits_of_all_folds_share_the_cores(spark, samples, monkeypatch):
+    """However many partitions the samples have, no fit gets more tasks than its share of the cores."""
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+    monkeypatch.setattr(selection, "fit_pipeline", lambda train, stages: tasks.append(train.rdd.getNumPartitions()) or fit_pipeline(train, stages))
+    labelled = samples.select(F.col("quality").alias(LABEL), *MEASUREMENTS, (F.col("sample_id") % 2).alias("fold")).repartition(2 * cores).persist()
+    found = cross_validate(labelled, [Candidate(DECISION_TREE, "max_depth", depth) for depth in (1, 2)], folds=2)
+    assert tasks == [-(-cores // 2)] * 4 and all(accuracy > 0.9 for accuracy, _ in found.values())
+    assert tasks_for_each(rows=3_000_001, fits=9, cores=8) == 13
+
+
 def test_exchange_uses_every_value_once(samples):
     rows = samples.select(F.col("quality").alias(LABEL), *MEASUREMENTS)
     given = rows.collect()
