@@ -8,11 +8,10 @@ grouped by model, instead of one scan and one evaluator pass per model.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import islice
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -94,6 +93,17 @@ def for_shared_cores(train: DataFrame, fits: int) -> DataFrame:
     return train.coalesce(tasks_for_each(train.count(), fits, train.sparkSession.sparkContext.defaultParallelism))
 
 
+def spread_evenly(train: DataFrame) -> DataFrame:
+    """The rows of a large table in parts of one size, as many as fill all cores evenly,
+    so that no core waits for the last tasks of a step. Within a part, rows are ordered
+    by label: neighbours then take similar ways down a tree and count in the same
+    histograms. A table small enough for one task stays as it is."""
+    rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
+    if rows <= ROWS_A_TASK:
+        return train
+    return train.repartition(cores * -(-rows // (cores * ROWS_A_TASK))).sortWithinPartitions(LABEL)
+
+
 def fit_concurrently(train: DataFrame, pipes: dict) -> dict[str, PipelineModel]:
     """Fit several pipelines on the same persisted rows, submitting their
     Spark jobs from concurrent threads. Each fit is a chain of small
@@ -322,28 +332,37 @@ def train_from_catalog(spark: SparkSession, data_dir: str, root: str | None = No
     """Fit and validate every configuration of the model catalog and save
     each fitted model under its name: ``model_id, model_name, accuracy, f1``.
 
-    Configurations are read and fitted a few at a time. Each batch is saved and
-    validated before the next one, so only its metrics stay, and a catalog can
-    have any length.
+    Configurations are read and fitted a few at a time; as soon as one is done, the
+    next one starts. Only metrics stay, so a catalog can have any length. Of models
+    with the same name, the last in the catalog is kept.
     """
     root = root or job_dir(spark, "catalog_models", data_dir)
-    catalog = model_catalog(spark, data_dir)
     samples = wine_samples(spark, data_dir)
-    train = training_rows(samples, "train", keep=()).persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread_evenly(training_rows(samples, "train", keep=()))
     valid = training_rows(samples, "valid", keep=())
-    done = []
-    try:
+    done, saved, running = [], {}, set()
+
+    def fitted(place, config):
+        model = fit_pipeline(train, configured_pipeline(config))
+        return place, config, model, validation_metrics({"it": model}, valid).collect()
+
+    def finish(fits):
+        for place, config, model, figures in (fit.result() for fit in fits):
+            name = config["model_name"]
+            if saved.get(name, -1) < place:
+                save_models({name: model}, root)
+                saved[name] = place
+            done.extend((config["model_id"], name, r["accuracy"], r["f1"]) for r in figures)
+
+    with kept(train, valid), ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
         check_label_domain(train, LABEL)
-        configs = catalog.toLocalIterator()
-        while batch := list(islice(configs, FITS_AT_ONCE)):
-            models = fit_concurrently(train, {str(cfg["model_id"]): configured_pipeline(cfg) for cfg in batch})
-            names = {str(cfg["model_id"]): cfg["model_name"] for cfg in batch}
-            save_models({names[key]: model for key, model in models.items()}, root)
-            done += [(int(r["model"]), names[r["model"]], r["accuracy"], r["f1"])
-                     for r in validation_metrics(models, valid).collect()]
-    finally:
-        train.unpersist()
-    return spark.createDataFrame(done, "model_id bigint, model_name string, accuracy double, f1 double")
+        for place, config in enumerate(model_catalog(spark, data_dir).toLocalIterator()):
+            if len(running) == FITS_AT_ONCE:
+                ended, running = wait(running, return_when=FIRST_COMPLETED)
+                finish(ended)
+            running.add(pool.submit(fitted, place, config))
+        finish(running)
+    return spark.createDataFrame(sorted(done), "model_id bigint, model_name string, accuracy double, f1 double")
 
 
 # ---------------------------------------------------------------------------

@@ -1,3 +1,6 @@
+import itertools
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,6 +125,57 @@ def test_catalog_is_fitted_in_batches(spark, tiny, scratch, monkeypatch):
     assert all(0 <= r["accuracy"] <= 1 for r in rows)
 
 
+def test_next_configuration_starts_while_a_slow_one_is_fitted(spark, tiny, scratch, monkeypatch):
+    monkeypatch.setattr(training, "FITS_AT_ONCE", 2)
+    catalog = spark.read.parquet(f"{tiny}/model_catalog.parquet").where("classifier = 'decision_tree'").coalesce(1)
+    monkeypatch.setattr(training, "model_catalog", lambda *_: catalog)
+    turns, third, overlapped = itertools.count(1), threading.Event(), []
+    fit = training.fit_pipeline
+
+    def slow_at_first(rows, stages):
+        turn = next(turns)
+        if turn == 1:
+            overlapped.append(third.wait(60))
+        elif turn == 3:
+            third.set()
+        return fit(rows, stages)
+
+    monkeypatch.setattr(training, "fit_pipeline", slow_at_first)
+    assert training.train_from_catalog(spark, tiny, scratch).count() == 3
+    assert overlapped == [True]
+
+
+def test_last_model_of_a_name_is_kept(spark, tiny, scratch, monkeypatch):
+    """Two made-up configurations share a name; the first takes longer."""
+    catalog = (spark.read.parquet(f"{tiny}/model_catalog.parquet").where("model_name in ('tree_deep', 'tree_retired')")
+               .withColumn("model_name", F.lit("tree")).coalesce(1).sortWithinPartitions("model_id"))
+    monkeypatch.setattr(training, "model_catalog", lambda *_: catalog)
+    retired, fit = threading.Event(), training.fit_pipeline
+
+    def later_one_first(rows, stages):
+        deep = stages.getStages()[-1].getMaxDepth() > 3
+        if deep:
+            retired.wait(60)
+        model = fit(rows, stages)
+        if not deep:
+            retired.set()
+        return model
+
+    monkeypatch.setattr(training, "fit_pipeline", later_one_first)
+    assert training.train_from_catalog(spark, tiny, scratch).count() == 2
+    assert load_model(f"{scratch}/tree").stages[-1].getMaxDepth() == 3
+
+
+def test_large_tables_are_spread_evenly(spark, monkeypatch):
+    rows = planted(spark, 4000, 1).repartition(3, "label")
+    assert training.spread_evenly(rows) is rows
+    monkeypatch.setattr(training, "ROWS_A_TASK", 100)
+    spread = training.spread_evenly(rows)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) % spark.sparkContext.defaultParallelism == 0 and max(sizes) <= 110
+    assert spread.exceptAll(rows).isEmpty() and sum(sizes) == 4000
+
+
 def test_replayed_years_equal_fits_on_earlier_rows(spark, tiny):
     """Three made-up years: each is predicted from the rows before it."""
     from pyspark.sql import functions as F
